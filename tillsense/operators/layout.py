@@ -21,7 +21,7 @@ from tillsense.functions.columns import count_below
 from tillsense.sources.tables import write_table
 
 GIB = 1 << 30
-# Bits per column of a Z-order key: 255 quantile buckets plus one for null.
+# Bits per column of a Z-order key: 256 quantile buckets per column.
 ZORDER_BITS = 8
 
 
@@ -73,23 +73,31 @@ def _numeric(c: Column, dtype: str) -> Column:
     return c.cast("double")
 
 
-def _rank_bucket(df: DataFrame, column: str, bits: int) -> Column:
-    """Map ``column`` to 0 .. 2**bits - 1 by sampled quantiles; null is 0."""
-    dtype = dict(df.dtypes)[column]
-    value = _numeric(F.col(f"`{column}`"), dtype)
-    probe = df.select(value.alias("_v"))
-    steps = (1 << bits) - 2
-    cuts = sorted({v for v in probe.approxQuantile("_v", [i / (steps + 1) for i in range(1, steps + 1)], 0.001) if v is not None})
-    return F.when(value.isNull(), F.lit(0)).otherwise(count_below(value, cuts) + 1).cast("long")
+def _bucket_cuts(df: DataFrame, columns: Sequence[str], bits: int) -> list[list[float]]:
+    """Quantile cut points of each column, in one pass over ``df``."""
+    types = dict(df.dtypes)
+    probe = df.select(*[_numeric(F.col(f"`{c}`"), types[c]).alias(f"_v{i}") for i, c in enumerate(columns)])
+    buckets = 1 << bits
+    probs = [i / buckets for i in range(1, buckets)]
+    return probe.approxQuantile([f"_v{i}" for i in range(len(columns))], probs, 0.001)
 
 
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = ZORDER_BITS) -> Column:
     """Interleave the bits of each column's quantile bucket into one BIGINT.
 
-    Stock Spark has no bit-interleave function, so the key is built from
-    ``shiftleft``/``shiftright`` and bitwise ops on each column's bucket.
+    Each column maps to its quantile bucket, 0 .. 2**bits - 1 (null first);
+    buckets hold equal shares of rows, so the key spreads evenly and splits
+    of it fall on Z-order cell borders. Stock Spark has no bit-interleave
+    function, so the key is built from ``shiftleft``/``shiftright`` and
+    bitwise ops. Repeated cut points (one value holding many rows) simply
+    leave some bucket numbers unused.
     """
-    buckets = [_rank_bucket(df, c, bits) for c in columns]
+    types = dict(df.dtypes)
+    cuts = _bucket_cuts(df, columns, bits)
+    buckets = []
+    for c, col_cuts in zip(columns, cuts):
+        value = _numeric(F.col(f"`{c}`"), types[c])
+        buckets.append(F.when(value.isNull(), F.lit(0)).otherwise(count_below(value, col_cuts)).cast("long"))
     k = len(columns)
     key = F.lit(0).cast("long")
     for bit in range(bits):
@@ -103,15 +111,26 @@ def clustered(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Rows placed for data skipping on ``columns``, in ``files`` range partitions.
 
     One column: range partitioning on it, so files' min-max ranges do not
-    overlap (equal values share a file), nulls first. Several columns: range
-    partitioning on their Z-order key, so a filter on any one of them skips
-    files.
+    overlap (equal values share a file), nulls first. Several columns: the
+    rows are split on quantiles of their Z-order key, taken with a tight
+    sketch so that splits land on cell borders, and each file is sorted by
+    the key; a filter on any one of the columns then skips files.
     """
     if len(columns) == 1:
         c = F.col(f"`{columns[0]}`").asc_nulls_first()
         return df.repartitionByRange(files, c).sortWithinPartitions(c)
-    z = zorder_key(df, columns)
-    return df.withColumn("_z", z).repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
+    keyed = df.withColumn("_z", zorder_key(df, columns))
+    splits = keyed.approxQuantile("_z", [i / files for i in range(1, files)], 0.0005)
+    part = count_below(F.col("_z"), sorted(set(splits)))
+    # Twice as many range partitions as split values, so sampling can never
+    # merge two neighbouring values; the spare partitions stay empty and
+    # write no file.
+    return (
+        keyed.withColumn("_part", part)
+        .repartitionByRange(2 * files, "_part")
+        .sortWithinPartitions("_z")
+        .drop("_z", "_part")
+    )
 
 
 def cluster(
