@@ -120,6 +120,8 @@ def clustered(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
         c = F.col(f"`{columns[0]}`").asc_nulls_first()
         return df.repartitionByRange(files, c).sortWithinPartitions(c)
     keyed = df.withColumn("_z", zorder_key(df, columns))
+    if files <= 1:
+        return keyed.repartition(1).sortWithinPartitions("_z").drop("_z")
     splits = keyed.approxQuantile("_z", [i / files for i in range(1, files)], 0.0005)
     part = count_below(F.col("_z"), sorted(set(splits)))
     # Twice as many range partitions as split values, so sampling can never
