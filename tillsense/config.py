@@ -37,3 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
 def unique_name(prefix: str) -> str:
     """A name no earlier run has used, for staging tables and run folders."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``checkpoint()`` write to the shared folder; returns that folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark) + "/rdd"
+    sc.setCheckpointDir(folder)
+    return folder
