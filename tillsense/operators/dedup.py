@@ -62,6 +62,30 @@ def keep_first(
     )
 
 
+def keep_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+) -> DataFrame:
+    """One row per distinct ``keys`` value: the one largest in ``order_by``.
+
+    Nulls lose to any value. Like ``keep_first``, it is one map-side
+    aggregate, safe for hot keys.
+    """
+    sort_fields: list[Column] = []
+    for i, c in enumerate(order_by):
+        c = as_col(c)
+        sort_fields.extend([c.isNotNull().alias(f"n{i}"), c.alias(f"v{i}")])
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    candidate = F.struct(F.struct(*sort_fields).alias("k"), row.alias("r")).alias("_candidate")
+    return (
+        df.select(*[F.col(f"`{k}`") for k in keys], candidate)
+        .groupBy(*keys)
+        .agg(F.max("_candidate").alias("_best"))
+        .select("_best.r.*")
+    )
+
+
 def survivor_order(df: DataFrame, time_col: str = "OrderTime") -> list[Column]:
     """The order rule for orders: earliest parsed time, then the raw columns.
 

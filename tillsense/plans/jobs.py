@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsense.config import use_utc
+from tillsense.config import shared_dir, unique_name, use_utc
 from tillsense.operators import analytics, audits, kpis, ranking, series, sketches
 from tillsense.operators.cleaning import clean_orders
 from tillsense.operators.dedup import dedup_orders as keep_one_per_order
@@ -26,6 +26,7 @@ from tillsense.plans.refresh import (
     WEIGHTED_AVG,
     run_lakehouse,
 )
+from tillsense.plans import incremental
 from tillsense.sources.landing import drop_inventory
 
 
@@ -287,3 +288,32 @@ def heavy_hitter_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_orders_by_month(bronze(spark, tables_dir))
+
+
+# -- incremental flows over the drops, in arrival order -----------------------
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{unique_name(name)}"
+
+
+def _drops_by_arrival(spark: SparkSession, tables_dir: str):
+    feed, files = bronze(spark, tables_dir), listing(spark, tables_dir)
+    for group in incremental.file_batches(files, feed):
+        yield feed.where(F.col("source_file").isin(group)), files
+
+
+def silver_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the drops into silver in arrival order; the latest version of an order wins."""
+    root = _run_folder(spark, "upsert")
+    for drops, files in _drops_by_arrival(spark, tables_dir):
+        incremental.merge_latest(drops, files, f"{root}/silver", f"{root}/rejects")
+    return incremental.read_merged_silver(spark, f"{root}/silver")
+
+
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the drops in arrival order, refreshing only touched gold groups."""
+    root = _run_folder(spark, "refresh")
+    for drops, _ in _drops_by_arrival(spark, tables_dir):
+        incremental.refresh_after_drops(drops, root)
+    return incremental.read_gold(spark, root, "monthly_sales")
