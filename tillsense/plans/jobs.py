@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsense.config import shared_dir, unique_name, use_utc
-from tillsense.operators import analytics, audits, kpis, ranking, series, sketches
+from tillsense.operators import analytics, audits, kpis, ranking, sampling, sequences, series, sketches
 from tillsense.operators.cleaning import clean_orders
 from tillsense.operators.dedup import dedup_orders as keep_one_per_order
 from tillsense.plans.refresh import (
@@ -236,6 +236,15 @@ def approx_store_sales_percentiles(spark: SparkSession, tables_dir: str) -> Data
     return sketches.approx_store_sales_percentiles(kpis.store_performance(silver(spark, tables_dir)))
 
 
+def stratified_order_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One percent of silver orders per region, at least one each, repeatable."""
+    return sampling.stratified_sample(silver(spark, tables_dir), "Region")
+
+
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.stuck_sensor_runs(silver(spark, tables_dir))
+
+
 # -- series over the daily and monthly gold rows ---------------------------
 
 
