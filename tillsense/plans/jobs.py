@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsense.config import shared_dir, unique_name, use_utc
-from tillsense.operators import analytics, audits, kpis, ranking, sampling, sequences, series, sketches
+from tillsense.config import ensure_checkpoint_dir
+from tillsense.operators import analytics, audits, kpis, models, ranking, sampling, sequences, series, sketches
 from tillsense.operators.cleaning import clean_orders
 from tillsense.operators.dedup import dedup_orders as keep_one_per_order
 from tillsense.plans.refresh import (
@@ -326,3 +327,9 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     for drops, _ in _drops_by_arrival(spark, tables_dir):
         incremental.refresh_after_drops(drops, root)
     return incremental.read_gold(spark, root, "monthly_sales")
+
+
+def anomaly_flag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the anomaly-flag model on training orders, save it, score every order."""
+    ensure_checkpoint_dir(spark)
+    return models.anomaly_flag_classifier(silver(spark, tables_dir), _run_folder(spark, "model"))
