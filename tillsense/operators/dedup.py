@@ -1,17 +1,17 @@
 """Keep one row per key with a repeatable choice of survivor.
 
-The survivor is the row with the smallest ordering tuple. It is found with one
-``groupBy`` whose aggregate is the minimum of a struct (ordering fields, then
-the whole row). Spark computes that minimum map-side before the shuffle, so a
-hot key -- even one holding a third of all rows -- sends at most one row per
-map task to its reducer, and no task ever holds a whole key group.
+The survivor is the first row in a total order within its key, found with
+``row_number() = 1`` over a window partitioned by the key. Spark plans this
+with a group limit on each map task before the shuffle, so a hot key -- even
+one holding a third of all rows -- sends at most one row per map task to its
+reducer, and no task ever holds a whole key group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsense.functions.columns import as_col
@@ -32,9 +32,9 @@ SURVIVOR_TIEBREAK = (
 )
 
 
-def _nulls_last(c: Column, i: int) -> list[Column]:
-    # Struct ordering puts null first; a leading is-null flag sends it last.
-    return [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+def _first_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    window = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
+    return df.withColumn("_pos", F.row_number().over(window)).where(F.col("_pos") == 1).drop("_pos")
 
 
 def keep_first(
@@ -48,18 +48,7 @@ def keep_first(
     text compares by code point. Null keys form one group. Columns come back
     unchanged and in their original order.
     """
-    sort_fields: list[Column] = []
-    for i, c in enumerate(order_by):
-        sort_fields.extend(_nulls_last(as_col(c), i))
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    # Build the candidate once in a codegen'd projection; the aggregate only compares.
-    candidate = F.struct(F.struct(*sort_fields).alias("k"), row.alias("r")).alias("_candidate")
-    return (
-        df.select(*[F.col(f"`{k}`") for k in keys], candidate)
-        .groupBy(*keys)
-        .agg(F.min("_candidate").alias("_best"))
-        .select("_best.r.*")
-    )
+    return _first_in_order(df, keys, [as_col(c).asc_nulls_last() for c in order_by])
 
 
 def keep_last(
@@ -67,23 +56,8 @@ def keep_last(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
 ) -> DataFrame:
-    """One row per distinct ``keys`` value: the one largest in ``order_by``.
-
-    Nulls lose to any value. Like ``keep_first``, it is one map-side
-    aggregate, safe for hot keys.
-    """
-    sort_fields: list[Column] = []
-    for i, c in enumerate(order_by):
-        c = as_col(c)
-        sort_fields.extend([c.isNotNull().alias(f"n{i}"), c.alias(f"v{i}")])
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    candidate = F.struct(F.struct(*sort_fields).alias("k"), row.alias("r")).alias("_candidate")
-    return (
-        df.select(*[F.col(f"`{k}`") for k in keys], candidate)
-        .groupBy(*keys)
-        .agg(F.max("_candidate").alias("_best"))
-        .select("_best.r.*")
-    )
+    """One row per distinct ``keys`` value: the one largest in ``order_by``; nulls lose."""
+    return _first_in_order(df, keys, [as_col(c).desc_nulls_last() for c in order_by])
 
 
 def survivor_order(df: DataFrame, time_col: str = "OrderTime") -> list[Column]:

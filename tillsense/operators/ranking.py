@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsense.config import ensure_checkpoint_dir
 from tillsense.functions.columns import count_below
 from tillsense.functions.flags import canonical_region
 from tillsense.functions.money import money_sum, money_total
@@ -102,11 +103,14 @@ def ranked(
 def store_sales_share(silver: DataFrame, buckets: int = 64) -> DataFrame:
     """Each store's share of all sales, its rank and the cumulative share.
 
-    Store totals are one aggregate; the grand total is a scalar subquery over
-    it. The ranking is distributed (see ``ranked``); the bucket table that is
-    broadcast has at most ``buckets + 1`` rows.
+    Store totals are one aggregate, checkpointed; the grand total is a scalar
+    subquery over it. The ranking is distributed (see ``ranked``); the bucket
+    table that is broadcast has at most ``buckets + 1`` rows.
     """
-    totals = silver.groupBy("StoreID").agg(money_sum("SalesAmount").alias("total"))
+    ensure_checkpoint_dir(silver.sparkSession)
+    # One row per store, stored once: the boundary sketch, the grand total and
+    # the ranking all read it instead of recomputing silver.
+    totals = silver.groupBy("StoreID").agg(money_sum("SalesAmount").alias("total")).checkpoint()
     grand = totals.select(F.sum("total").cast("double")).scalar()
     shares = totals.select(
         "StoreID",

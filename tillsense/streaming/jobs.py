@@ -12,7 +12,7 @@ the RocksDB state store provider, which keeps that state on local disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -27,11 +27,11 @@ from pyspark.sql.types import (
 )
 
 from tillsense.functions.money import money_sum
-from tillsense.functions.times import calendar_day
+from tillsense.functions.times import calendar_day, parse_message_time
 from tillsense.operators.dedup import keep_first
 from tillsense.sources.schema import MESSAGE_FIELDS
 from tillsense.streaming.messages import bronze_rows, clean_message_orders, decode, quarantine_rows
-from tillsense.streaming.sinks import append_batch, upsert_partitions
+from tillsense.streaming.sinks import append_batch, path_exists, upsert_partitions
 
 # OrderIDs per block of the merged silver table. Ids grow with order time, so
 # a micro-batch touches few blocks and the merge rewrites only those.
@@ -199,3 +199,183 @@ SILVER_SCHEMA = StructType(
         StructField("enqueued_at", TimestampType()),
     ]
 )
+
+
+# -- watermarked silver -----------------------------------------------------
+
+
+def start_silver_dedup(messages: DataFrame, path: str, checkpoint: str, lateness: str = "1 hour", **trigger) -> StreamingQuery:
+    """Append cleaned orders to a streaming silver folder, one per OrderID within a watermark.
+
+    Duplicates are dropped while the watermark (largest order time seen
+    minus ``lateness``) keeps their key in state; rows behind the watermark
+    are dropped, so state stays bounded. Rows without a parsed time or
+    OrderID cannot be placed and are left out. The file sink's log makes the
+    append exactly-once.
+    """
+    orders = (
+        clean_message_orders(bronze_rows(decode(messages)))
+        .where(F.col("OrderID").isNotNull() & F.col("OrderTime").isNotNull())
+        .withWatermark("OrderTime", lateness)
+        .dropDuplicatesWithinWatermark(["OrderID"])
+    )
+    writer = orders.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+# -- first arrivals kept per OrderID ----------------------------------------
+
+
+def _arrivals_before(spark: SparkSession, arrivals_path: str, ids: DataFrame) -> DataFrame:
+    """Stored first-arrival message ids of the given OrderIDs (none on the first batch)."""
+    if not path_exists(spark, arrivals_path):
+        return ids.select("OrderID", F.lit(None).cast("bigint").alias("stored_first")).limit(0)
+    stored = spark.read.parquet(arrivals_path).select("OrderID", F.col("message_id").alias("stored_first"))
+    return stored.join(ids, "OrderID", "left_semi")
+
+
+def _record_arrivals(firsts: DataFrame, arrivals_path: str, block: int) -> None:
+    rows = firsts.select("OrderID", "message_id").withColumn("order_block", F.floor(F.col("OrderID") / block))
+    upsert_partitions(rows, arrivals_path, ["OrderID"], "order_block", keep="min:message_id")
+
+
+def _with_first_arrival(decoded: DataFrame, arrivals_path: str) -> DataFrame:
+    """Well-formed messages with ``first``: the OrderID's smallest message_id so far."""
+    spark = decoded.sparkSession
+    ok = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
+    in_batch = ok.groupBy("OrderID").agg(F.min("message_id").alias("batch_first"))
+    stored = _arrivals_before(spark, arrivals_path, in_batch.select("OrderID"))
+    firsts = in_batch.join(stored, "OrderID", "left").select(
+        "OrderID", F.least("batch_first", "stored_first").alias("first")
+    )
+    return ok.join(firsts, "OrderID")
+
+
+def _deltas_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+
+
+# -- stream health ----------------------------------------------------------
+
+LATE_AFTER_SECONDS = 3600
+
+
+def start_arrival_lag_report(messages: DataFrame, root: str, checkpoint: str, block: int = ORDER_BLOCK, **trigger) -> StreamingQuery:
+    """Per lane and arrival day: messages, malformed, retries, late arrivals, largest lag.
+
+    Each batch writes its counts under its batch id; the report sums them.
+    A retry is a well-formed message whose OrderID came in an earlier
+    message; earlier messages are known from the first-arrival table.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode(batch).persist()
+        try:
+            arrivals_path = f"{root}/arrivals"
+            with_first = _with_first_arrival(decoded, arrivals_path).select("message_id", F.col("first"))
+            marked = decoded.join(with_first, "message_id", "left")
+            ordered = marked.withColumn("_t", parse_message_time("OrderTime"))
+            lag_micros = F.unix_micros(F.col("enqueued_at")) - F.unix_micros(F.col("_t"))
+            lag_seconds = F.floor(lag_micros / F.lit(1_000_000))
+            delta = ordered.groupBy(F.col("lane"), F.to_date("enqueued_at").alias("Day")).agg(
+                F.count(F.lit(1)).alias("messages"),
+                F.count(F.when(~F.col("well_formed"), F.lit(1))).alias("malformed"),
+                F.count(F.when(F.col("well_formed") & (F.col("message_id") > F.col("first")), F.lit(1))).alias("retries"),
+                F.count(F.when(F.col("well_formed") & (lag_micros > LATE_AFTER_SECONDS * 1_000_000), F.lit(1))).alias("late"),
+                F.max(F.when(F.col("well_formed"), lag_seconds)).cast("bigint").alias("max_lag_seconds"),
+            )
+            append_batch(delta, f"{root}/deltas", batch_id)
+            firsts = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
+            _record_arrivals(firsts.groupBy("OrderID").agg(F.min("message_id").alias("message_id")), arrivals_path, block)
+        finally:
+            decoded.unpersist()
+
+    return _start(messages, handle, checkpoint, **trigger)
+
+
+def arrival_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """The stream-health report summed over all committed batches."""
+    deltas = spark.read.parquet(f"{root}/deltas")
+    return deltas.groupBy("lane", "Day").agg(
+        F.sum("messages").cast("bigint").alias("messages"),
+        F.sum("malformed").cast("bigint").alias("malformed"),
+        F.sum("retries").cast("bigint").alias("retries"),
+        F.sum("late").cast("bigint").alias("late"),
+        F.max("max_lag_seconds").alias("max_lag_seconds"),
+    )
+
+
+# -- alerts -----------------------------------------------------------------
+
+ALERT_THRESHOLD = 3
+
+
+def start_anomaly_alerts(messages: DataFrame, root: str, checkpoint: str, threshold: int = ALERT_THRESHOLD, block: int = ORDER_BLOCK, **trigger) -> StreamingQuery:
+    """Alert once per (store, clock hour) when its flagged orders reach ``threshold``.
+
+    Orders count by first arrival; late ones count however late. A batch
+    adds its new flagged orders to the counts of earlier batches; a window
+    whose count crosses the threshold in this batch raises one alert, naming
+    the message that made it cross. Alerts and counts are written under the
+    batch id, so a replayed batch rewrites the same rows.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = decode(batch).persist()
+        try:
+            arrivals_path = f"{root}/arrivals"
+            with_first = _with_first_arrival(decoded, arrivals_path)
+            new = clean_message_orders(with_first.where(F.col("message_id") == F.col("first")).drop("first"))
+            flagged = new.where(
+                (F.col("AnomalyFlag") == 1) & F.col("StoreID").isNotNull() & F.col("OrderTime").isNotNull()
+            ).select("StoreID", F.date_trunc("hour", "OrderTime").alias("window_start"), "message_id")
+            keys = ["StoreID", "window_start"]
+            before = _deltas_before(spark, f"{root}/counts", batch_id)
+            prior = (
+                before.groupBy(*keys).agg(F.sum("n").alias("prior"))
+                if before is not None
+                else flagged.select(*keys, F.lit(0).cast("bigint").alias("prior")).limit(0)
+            )
+            position = F.row_number().over(Window.partitionBy(*keys).orderBy("message_id"))
+            ranked = flagged.withColumn("pos", position).join(prior, keys, "left").withColumn(
+                "count_now", F.coalesce(F.col("prior"), F.lit(0)) + F.col("pos")
+            )
+            crossing = ranked.where(
+                (F.col("count_now") == threshold) & (F.coalesce(F.col("prior"), F.lit(0)) < threshold)
+            ).select(*keys, F.col("message_id").alias("first_alert_message"))
+            append_batch(crossing, f"{root}/alerts", batch_id)
+            append_batch(flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), f"{root}/counts", batch_id)
+            firsts = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
+            _record_arrivals(firsts.groupBy("OrderID").agg(F.min("message_id").alias("message_id")), arrivals_path, block)
+        finally:
+            decoded.unpersist()
+
+    return _start(messages, handle, checkpoint, **trigger)
+
+
+ALERT_SCHEMA = StructType(
+    [
+        StructField("StoreID", LongType()),
+        StructField("window_start", TimestampType()),
+        StructField("first_alert_message", LongType()),
+    ]
+)
+COUNT_SCHEMA = StructType(
+    [StructField("StoreID", LongType()), StructField("window_start", TimestampType()), StructField("n", LongType())]
+)
+
+
+def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Raised alerts with the final flagged count of their window."""
+    counts = read_stream_table(spark, f"{root}/counts", COUNT_SCHEMA).groupBy("StoreID", "window_start").agg(
+        F.sum("n").cast("bigint").alias("flagged")
+    )
+    alerts = read_stream_table(spark, f"{root}/alerts", ALERT_SCHEMA)
+    return alerts.join(counts, ["StoreID", "window_start"]).select(
+        "StoreID", "window_start", "flagged", "first_alert_message"
+    )
