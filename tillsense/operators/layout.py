@@ -57,9 +57,10 @@ def compact(spark: SparkSession, name: str, target_bytes: int = GIB) -> dict:
     wanted = files_for(total, target_bytes)
     table = spark.table(name)
     if before > wanted:
-        write_table(table.repartition(wanted), name)
-    after, _ = file_stats(spark, name)
-    rows = spark.table(name).count()
+        rows = write_table(table.repartition(wanted), name, count_rows=True)
+        after, _ = file_stats(spark, name)
+    else:
+        rows, after = table.count(), before
     return {"table_name": name, "row_count": rows, "files_before": before, "files_after": after}
 
 
@@ -116,12 +117,13 @@ def clustered(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     sketch so that splits land on cell borders, and each file is sorted by
     the key; a filter on any one of the columns then skips files.
     """
+    if files <= 1:
+        # One file: its row groups follow the sort; no boundaries to sample.
+        return df.repartition(1).sortWithinPartitions(*[F.col(f"`{c}`").asc_nulls_first() for c in columns])
     if len(columns) == 1:
         c = F.col(f"`{columns[0]}`").asc_nulls_first()
         return df.repartitionByRange(files, c).sortWithinPartitions(c)
     keyed = df.withColumn("_z", zorder_key(df, columns))
-    if files <= 1:
-        return keyed.repartition(1).sortWithinPartitions("_z").drop("_z")
     splits = keyed.approxQuantile("_z", [i / files for i in range(1, files)], 0.0005)
     part = count_below(F.col("_z"), sorted(set(splits)))
     # Twice as many range partitions as split values, so sampling can never
@@ -147,10 +149,16 @@ def cluster(
     The file count is ``files`` when given, else what ``target_bytes`` calls
     for; a table that fits one file stays one file.
     """
-    _, total = file_stats(spark, name)
+    before, total = file_stats(spark, name)
     wanted = files if files is not None else files_for(total, target_bytes)
     table = spark.table(name)
-    write_table(clustered(table, columns, wanted), name)
+    rows = write_table(clustered(table, columns, wanted), name, count_rows=True)
     after, _ = file_stats(spark, name)
-    rows = spark.table(name).count()
-    return {"table_name": name, "cluster_columns": ",".join(columns), "row_count": rows, "files": after}
+    return {
+        "table_name": name,
+        "cluster_columns": ",".join(columns),
+        "row_count": rows,
+        "files": after,
+        "files_before": before,
+        "files_after": after,
+    }

@@ -54,12 +54,17 @@ def top_anomaly_stores(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Rows ranked in one window partition, and the most buckets sketched.
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 4096
+
+
 def ranked(
     df: DataFrame,
     key: str,
     tiebreak: Sequence[Column],
     running: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
     rank_name: str = "rank",
 ) -> DataFrame:
     """Rank every row by ``key`` descending (nulls last), then ``tiebreak``.
@@ -69,8 +74,12 @@ def ranked(
     ``key`` are sampled with an approximate quantile; equal keys always share
     a bucket, so ties resolve inside one bucket. Each bucket's rows are ranked
     in their own window partition and shifted by the sizes and sums of the
-    buckets before it.
+    buckets before it. By default there is one bucket per ``ROWS_PER_BUCKET``
+    rows (at least 64, at most ``MAX_BUCKETS``), so a bucket's window stays
+    the same size however many rows are ranked.
     """
+    if buckets is None:
+        buckets = min(MAX_BUCKETS, max(64, -(-df.count() // ROWS_PER_BUCKET)))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({v for v in df.approxQuantile(key, probs, 0.001) if v is not None})
     value = F.col(key)
@@ -100,12 +109,12 @@ def ranked(
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
-def store_sales_share(silver: DataFrame, buckets: int = 64) -> DataFrame:
+def store_sales_share(silver: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each store's share of all sales, its rank and the cumulative share.
 
     Store totals are one aggregate, checkpointed; the grand total is a scalar
     subquery over it. The ranking is distributed (see ``ranked``); the bucket
-    table that is broadcast has at most ``buckets + 1`` rows.
+    table that is broadcast has one row per bucket.
     """
     ensure_checkpoint_dir(silver.sparkSession)
     # One row per store, stored once: the boundary sketch, the grand total and
