@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsense.config import shared_dir, unique_name, use_utc
 from tillsense.config import ensure_checkpoint_dir
-from tillsense.operators import analytics, audits, kpis, models, ranking, sampling, sequences, series, sketches
+from tillsense.operators import analytics, audits, kpis, models, monitoring, ranking, sampling, sequences, series, sketches
 from tillsense.operators.cleaning import clean_orders
 from tillsense.operators.dedup import dedup_orders as keep_one_per_order
 from tillsense.plans.refresh import (
@@ -333,3 +333,24 @@ def anomaly_flag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the anomaly-flag model on training orders, save it, score every order."""
     ensure_checkpoint_dir(spark)
     return models.anomaly_flag_classifier(silver(spark, tables_dir), _run_folder(spark, "model"))
+
+
+def store_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store segments by sales level, anomaly rates and temperature profile."""
+    ensure_checkpoint_dir(spark)
+    return models.store_segments(silver(spark, tables_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen-day daily sales forecast per store from the daily trend."""
+    return models.daily_sales_forecast(trend(spark, tables_dir))
+
+
+def sensor_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a store's daily mean reading shifts level."""
+    return monitoring.sensor_changepoints(silver(spark, tables_dir))
+
+
+def order_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusualness score of every order against its store's usual orders."""
+    return monitoring.order_outlier_scores(silver(spark, tables_dir))
