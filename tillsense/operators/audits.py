@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsense.config import ensure_checkpoint_dir
 from tillsense.functions.flags import PLAUSIBLE_HIGH, PLAUSIBLE_LOW, canonical_region
 from tillsense.functions.times import calendar_day, folder_date, parse_feed_time
 from tillsense.sources.landing import is_data_file
@@ -198,11 +199,12 @@ def file_reconciliation(bronze: DataFrame, listing: DataFrame) -> DataFrame:
 def heavy_hitter_stores(bronze: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Stores holding at least ``min_share`` of all raw rows, with exact shares.
 
-    One pass: per-store counts come from a map-side aggregate that includes
-    the null store, and the total is the sum of those counts, taken as a
-    scalar subquery over the same aggregate (its exchange is reused).
+    One pass over the raw rows: per-store counts (the null store included)
+    come from a map-side aggregate and are checkpointed; the total is the sum
+    of those counts, taken from the checkpoint as a scalar subquery.
     """
-    per = bronze.groupBy("StoreID").agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(bronze.sparkSession)
+    per = bronze.groupBy("StoreID").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = per.select(F.sum("n")).scalar()
     return per.where(F.col("StoreID").isNotNull()).select(
         "StoreID", (F.col("n") / total).alias("share")
