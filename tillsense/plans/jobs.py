@@ -29,6 +29,7 @@ from tillsense.plans.refresh import (
 )
 from tillsense.plans import incremental
 from tillsense.sources.landing import drop_inventory
+from tillsense.sources.tables import preview
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,7 +77,7 @@ def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_orders(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` silver rows with the smallest OrderIDs (null last)."""
-    return silver(spark, tables_dir).orderBy(F.col("OrderID").asc_nulls_last()).limit(n)
+    return preview(silver(spark, tables_dir), n, ["OrderID"])
 
 
 def _store_gold(spark: SparkSession, df: DataFrame, name: str, merge_schema: bool = False) -> DataFrame:
