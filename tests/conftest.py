@@ -27,8 +27,8 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
+    """A local session for tests, with scratch warehouse and checkpoint folders."""
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     builder = (
         SparkSession.builder.master("local[4]")
@@ -43,6 +43,12 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_session()
     yield session
     session.stop()
 

@@ -13,6 +13,13 @@ from tillsense.operators.cleaning import clean_orders
 from tillsense.plans import jobs
 
 
+@pytest.fixture(autouse=True)
+def uncached(spark):
+    # Plans are read as written; a frame cached by another test would show up
+    # as an in-memory scan with its own plan inside.
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="module")
 def stored_silver(spark):
     path = tempfile.mkdtemp(prefix="silver-", dir="/tmp") + "/silver"
