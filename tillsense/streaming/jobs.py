@@ -296,9 +296,22 @@ def start_arrival_lag_report(messages: DataFrame, root: str, checkpoint: str, bl
     return _start(messages, handle, checkpoint, **trigger)
 
 
+LAG_DELTA_SCHEMA = StructType(
+    [
+        StructField("lane", IntegerType()),
+        StructField("Day", DateType()),
+        StructField("messages", LongType()),
+        StructField("malformed", LongType()),
+        StructField("retries", LongType()),
+        StructField("late", LongType()),
+        StructField("max_lag_seconds", LongType()),
+    ]
+)
+
+
 def arrival_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """The stream-health report summed over all committed batches."""
-    deltas = spark.read.parquet(f"{root}/deltas")
+    deltas = read_stream_table(spark, f"{root}/deltas", LAG_DELTA_SCHEMA)
     return deltas.groupBy("lane", "Day").agg(
         F.sum("messages").cast("bigint").alias("messages"),
         F.sum("malformed").cast("bigint").alias("malformed"),
