@@ -93,3 +93,37 @@ def test_running_sales_count_each_order_once(spark):
     rows = {(r.Region, str(r.Day)): (r.orders, r.TotalSales) for r in streaming.read_stream_table(spark, out, streaming.REGION_DAY_SCHEMA).collect()}
     assert rows[("NORTH", "2024-12-01")][0] == 2
     assert rows[("SOUTH", "2024-12-02")] == (1, 10.0)
+
+
+def more_messages():
+    # Made-up flagged orders of one store-hour spread over several files, so
+    # the alert count crosses the threshold in a later batch.
+    rows = []
+    for i in range(6):
+        rows.append([(100 + i, 0, i, body(50 + i, flag=1, when="2024-12-03T09:1%d:00Z" % i))])
+    return rows
+
+
+def run_batches(spark, batches, start):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    inbox, out, checkpoint = root + "/inbox", root + "/out", root + "/checkpoint"
+    os.makedirs(inbox)
+    for i, rows in enumerate(batches):
+        write_batch(spark, inbox, rows, i)
+    messages = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
+    start(messages, out, checkpoint).awaitTermination()
+    return out
+
+
+def test_folded_deltas_give_the_same_reports(spark):
+    batches = [FIRST, SECOND] + more_messages()
+    reports = []
+    for every in (1, 1000):
+        out = run_batches(spark, batches, lambda m, o, c: streaming.start_anomaly_alerts(m, o, c, fold_every=every, availableNow=True))
+        alerts = [tuple(r) for r in streaming.anomaly_alerts(spark, out).collect()]
+        out = run_batches(spark, batches, lambda m, o, c: streaming.start_arrival_lag_report(m, o, c, fold_every=every, availableNow=True))
+        lag = sorted(tuple(r) for r in streaming.arrival_lag_report(spark, out).collect())
+        reports.append((alerts, lag))
+    assert reports[0] == reports[1]
+    alerts = reports[0][0]
+    assert len(alerts) == 1 and alerts[0][2] == 6 and alerts[0][3] == 102

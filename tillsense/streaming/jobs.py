@@ -31,7 +31,14 @@ from tillsense.functions.times import calendar_day, parse_message_time
 from tillsense.operators.dedup import keep_first
 from tillsense.sources.schema import MESSAGE_FIELDS
 from tillsense.streaming.messages import bronze_rows, clean_message_orders, decode, quarantine_rows
-from tillsense.streaming.sinks import append_batch, path_exists, upsert_partitions
+from tillsense.streaming.sinks import (
+    FOLD_EVERY,
+    append_batch,
+    fold_deltas,
+    path_exists,
+    summed_deltas,
+    upsert_partitions,
+)
 
 # OrderIDs per block of the merged silver table. Ids grow with order time, so
 # a micro-batch touches few blocks and the merge rewrites only those.
@@ -252,26 +259,25 @@ def _with_first_arrival(decoded: DataFrame, arrivals_path: str) -> DataFrame:
     return ok.join(firsts, "OrderID")
 
 
-def _deltas_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-
-
 # -- stream health ----------------------------------------------------------
 
 LATE_AFTER_SECONDS = 3600
 
 
-def start_arrival_lag_report(messages: DataFrame, root: str, checkpoint: str, block: int = ORDER_BLOCK, **trigger) -> StreamingQuery:
+def start_arrival_lag_report(
+    messages: DataFrame, root: str, checkpoint: str, block: int = ORDER_BLOCK, fold_every: int = FOLD_EVERY, **trigger
+) -> StreamingQuery:
     """Per lane and arrival day: messages, malformed, retries, late arrivals, largest lag.
 
-    Each batch writes its counts under its batch id; the report sums them.
-    A retry is a well-formed message whose OrderID came in an earlier
-    message; earlier messages are known from the first-arrival table.
+    Each batch writes its counts under its batch id; the report sums them,
+    starting from the newest base that folds earlier batches together (one
+    every ``fold_every`` batches). A retry is a well-formed message whose
+    OrderID came in an earlier message; earlier messages are known from the
+    first-arrival table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         decoded = decode(batch).persist()
         try:
             arrivals_path = f"{root}/arrivals"
@@ -287,6 +293,7 @@ def start_arrival_lag_report(messages: DataFrame, root: str, checkpoint: str, bl
                 F.count(F.when(F.col("well_formed") & (lag_micros > LATE_AFTER_SECONDS * 1_000_000), F.lit(1))).alias("late"),
                 F.max(F.when(F.col("well_formed"), lag_seconds)).cast("bigint").alias("max_lag_seconds"),
             )
+            fold_deltas(spark, f"{root}/deltas", batch_id, LAG_KEYS, LAG_SUMS, LAG_MAXES, every=fold_every)
             append_batch(delta, f"{root}/deltas", batch_id)
             firsts = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
             _record_arrivals(firsts.groupBy("OrderID").agg(F.min("message_id").alias("message_id")), arrivals_path, block)
@@ -309,15 +316,18 @@ LAG_DELTA_SCHEMA = StructType(
 )
 
 
+LAG_KEYS = ["lane", "Day"]
+LAG_SUMS = ["messages", "malformed", "retries", "late"]
+LAG_MAXES = ["max_lag_seconds"]
+
+
 def arrival_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """The stream-health report summed over all committed batches."""
-    deltas = read_stream_table(spark, f"{root}/deltas", LAG_DELTA_SCHEMA)
-    return deltas.groupBy("lane", "Day").agg(
-        F.sum("messages").cast("bigint").alias("messages"),
-        F.sum("malformed").cast("bigint").alias("malformed"),
-        F.sum("retries").cast("bigint").alias("retries"),
-        F.sum("late").cast("bigint").alias("late"),
-        F.max("max_lag_seconds").alias("max_lag_seconds"),
+    totals = summed_deltas(spark, f"{root}/deltas", LAG_KEYS, LAG_SUMS, LAG_MAXES)
+    if totals is None:
+        return spark.createDataFrame([], LAG_DELTA_SCHEMA)
+    return totals.select(
+        *LAG_KEYS, *[F.col(c).cast("bigint").alias(c) for c in LAG_SUMS], F.col("max_lag_seconds").cast("bigint")
     )
 
 
@@ -326,7 +336,15 @@ def arrival_lag_report(spark: SparkSession, root: str) -> DataFrame:
 ALERT_THRESHOLD = 3
 
 
-def start_anomaly_alerts(messages: DataFrame, root: str, checkpoint: str, threshold: int = ALERT_THRESHOLD, block: int = ORDER_BLOCK, **trigger) -> StreamingQuery:
+def start_anomaly_alerts(
+    messages: DataFrame,
+    root: str,
+    checkpoint: str,
+    threshold: int = ALERT_THRESHOLD,
+    block: int = ORDER_BLOCK,
+    fold_every: int = FOLD_EVERY,
+    **trigger,
+) -> StreamingQuery:
     """Alert once per (store, clock hour) when its flagged orders reach ``threshold``.
 
     Orders count by first arrival; late ones count however late. A batch
@@ -347,9 +365,11 @@ def start_anomaly_alerts(messages: DataFrame, root: str, checkpoint: str, thresh
                 (F.col("AnomalyFlag") == 1) & F.col("StoreID").isNotNull() & F.col("OrderTime").isNotNull()
             ).select("StoreID", F.date_trunc("hour", "OrderTime").alias("window_start"), "message_id")
             keys = ["StoreID", "window_start"]
-            before = _deltas_before(spark, f"{root}/counts", batch_id)
+            counts_path = f"{root}/counts"
+            fold_deltas(spark, counts_path, batch_id, keys, ["n"], every=fold_every)
+            before = summed_deltas(spark, counts_path, keys, ["n"], before=batch_id)
             prior = (
-                before.groupBy(*keys).agg(F.sum("n").alias("prior"))
+                before.withColumnRenamed("n", "prior")
                 if before is not None
                 else flagged.select(*keys, F.lit(0).cast("bigint").alias("prior")).limit(0)
             )
@@ -361,7 +381,7 @@ def start_anomaly_alerts(messages: DataFrame, root: str, checkpoint: str, thresh
                 (F.col("count_now") == threshold) & (F.coalesce(F.col("prior"), F.lit(0)) < threshold)
             ).select(*keys, F.col("message_id").alias("first_alert_message"))
             append_batch(crossing, f"{root}/alerts", batch_id)
-            append_batch(flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), f"{root}/counts", batch_id)
+            append_batch(flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), counts_path, batch_id)
             firsts = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
             _record_arrivals(firsts.groupBy("OrderID").agg(F.min("message_id").alias("message_id")), arrivals_path, block)
         finally:
@@ -384,9 +404,10 @@ COUNT_SCHEMA = StructType(
 
 def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Raised alerts with the final flagged count of their window."""
-    counts = read_stream_table(spark, f"{root}/counts", COUNT_SCHEMA).groupBy("StoreID", "window_start").agg(
-        F.sum("n").cast("bigint").alias("flagged")
-    )
+    summed = summed_deltas(spark, f"{root}/counts", ["StoreID", "window_start"], ["n"])
+    if summed is None:
+        summed = spark.createDataFrame([], COUNT_SCHEMA)
+    counts = summed.select("StoreID", "window_start", F.col("n").cast("bigint").alias("flagged"))
     alerts = read_stream_table(spark, f"{root}/alerts", ALERT_SCHEMA)
     return alerts.join(counts, ["StoreID", "window_start"]).select(
         "StoreID", "window_start", "flagged", "first_alert_message"
