@@ -310,8 +310,8 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 def _drops_by_arrival(spark: SparkSession, tables_dir: str):
     feed, files = bronze(spark, tables_dir), listing(spark, tables_dir)
-    for group in incremental.file_batches(files, feed):
-        yield feed.where(F.col("source_file").isin(group)), files
+    for drops in incremental.drops_by_arrival(feed, files):
+        yield drops, files
 
 
 def silver_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
