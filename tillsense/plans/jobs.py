@@ -151,90 +151,112 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and units per region and day."""
     return kpis.daily_sales_by_region(silver(spark, tables_dir))
 
 
 def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and sales per region and hour of day."""
     return analytics.hourly_sales_profile(silver(spark, tables_dir))
 
 
 def channel_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, sales and share per channel and month."""
     return analytics.channel_mix_monthly(silver(spark, tables_dir))
 
 
 def monthly_active_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active stores and orders per region and month."""
     return analytics.monthly_active_stores(silver(spark, tables_dir))
 
 
 def monthly_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales with region, month and grand subtotals."""
     return analytics.monthly_sales_rollup(silver(spark, tables_dir))
 
 
 def store_daily_temperature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reading statistics per store."""
     return analytics.store_daily_temperature_stats(silver(spark, tables_dir))
 
 
 def anomaly_type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, flagged orders and sales per region and anomaly type."""
     return analytics.anomaly_type_breakdown(silver(spark, tables_dir))
 
 
 def anomaly_rate_by_store_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly system anomaly rate per store."""
     return analytics.anomaly_rate_by_store_month(silver(spark, tables_dir))
 
 
 def temp_anomaly_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the flag combinations per store."""
     return analytics.temp_anomaly_agreement(silver(spark, tables_dir))
 
 
 def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds per store and month with ratio to gross."""
     return analytics.refund_summary(silver(spark, tables_dir))
 
 
 def sales_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order values in fixed-width buckets."""
     return analytics.sales_histogram(silver(spark, tables_dir))
 
 
 def store_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per store with tier, anomalies, span and regions."""
     return analytics.store_scorecard(silver(spark, tables_dir))
 
 
 def tier_anomaly_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly impact split by store tier."""
     return analytics.tier_anomaly_impact(silver(spark, tables_dir))
 
 
 def temperature_drift_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of daily mean readings."""
     return analytics.temperature_drift_by_store(silver(spark, tables_dir))
 
 
 def temperature_outliers_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three deviations from the store mean."""
     return analytics.temperature_outliers_zscore(silver(spark, tables_dir))
 
 
 def weighted_avg_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted average within each region."""
     return kpis.weighted_avg_sales_by_region(silver(spark, tables_dir))
 
 
 def store_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores naming several regions, main region and share."""
     return audits.store_region_conflicts(silver(spark, tables_dir))
 
 
 def top_stores_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five best-selling stores per region."""
     return ranking.top_stores_by_region(silver(spark, tables_dir))
 
 
 def top_anomaly_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten stores with most system anomalies."""
     return ranking.top_anomaly_stores(silver(spark, tables_dir))
 
 
 def store_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store share of sales, rank and cumulative share (distributed ranking)."""
     return ranking.store_sales_share(silver(spark, tables_dir))
 
 
 def approx_temperature_median_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median reading per store."""
     return sketches.approx_temperature_median_by_store(silver(spark, tables_dir))
 
 
 def approx_store_sales_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of store totals."""
     return sketches.approx_store_sales_percentiles(kpis.store_performance(silver(spark, tables_dir)))
 
 
@@ -244,6 +266,7 @@ def stratified_order_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of five or more equal readings per store, scanned in store-hour chunks."""
     return sequences.stuck_sensor_runs(silver(spark, tables_dir))
 
 
@@ -251,22 +274,27 @@ def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more consecutive anomaly days per store."""
     return series.anomaly_streaks(trend(spark, tables_dir))
 
 
 def anomaly_trend_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily trend with zero rows."""
     return series.anomaly_trend_filled(trend(spark, tables_dir))
 
 
 def store_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active span, missing days and longest gap per store."""
     return series.store_activity_gaps(trend(spark, tables_dir))
 
 
 def store_sales_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day sales and anomalies per store."""
     return series.store_sales_rolling(trend(spark, tables_dir), days=7)
 
 
 def monthly_sales_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month growth per region."""
     return series.monthly_sales_growth(kpis.monthly_sales(silver(spark, tables_dir)))
 
 
@@ -274,30 +302,37 @@ def monthly_sales_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each of sixteen feed checks."""
     return audits.raw_quality_report(bronze(spark, tables_dir))
 
 
 def duplicate_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders delivered more than once with files and versions."""
     return audits.duplicate_order_report(bronze(spark, tables_dir))
 
 
 def region_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw region spellings with canonical form."""
     return audits.region_variant_audit(bronze(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of each drop's orders behind its folder date."""
     return audits.late_arrival_report(bronze(spark, tables_dir), listing(spark, tables_dir))
 
 
 def file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing against loaded rows per path."""
     return audits.file_reconciliation(bronze(spark, tables_dir), listing(spark, tables_dir))
 
 
 def heavy_hitter_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores holding at least one percent of raw rows."""
     return audits.heavy_hitter_stores(bronze(spark, tables_dir))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog distinct orders per month."""
     return sketches.approx_distinct_orders_by_month(bronze(spark, tables_dir))
 
 
