@@ -2,15 +2,71 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsense.llm import language_id
+from tillsense.llm.columns import with_columns
+from tillsense.llm.decontamination import with_benchmark_hits
 from tillsense.llm.ngram_join import near_duplicates
+from tillsense.llm.packing import pack, token_pieces
+from tillsense.llm.pseudonyms import with_pseudonyms
+
+#: Session setting with the secret behind the pseudonyms.
+KEY_SETTING = "spark.tillsense.pseudonymKey"
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The session's secret; without one, a new secret that links values within one run only."""
+    return (spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)).encode()
+
+
+def tokenizer_path() -> str:
+    """Vocabulary file of the packing jobs, in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
-    return near_duplicates(_table(spark, tables_dir, "documents"), width=4, percent=85)
+    return near_duplicates(table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and how much there was by kind."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_pseudonyms(docs, pseudonym_key(spark))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = token_pieces(table(spark, tables_dir, "documents"), tokenizer_path())
+
+    def checksums(part: pa.RecordBatch) -> list[pa.Array]:
+        ids = part.column("ids")
+        values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+        return [pa.array([zlib.crc32(values[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)], pa.int64())]
+
+    return pack(with_columns(pieces, "ids_crc32 long", checksums).drop("ids"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item found in each document, exact or with a few edits."""
+    found = with_benchmark_hits(table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("hits"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language_id.train(docs.where("not held_out"))
+    return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
