@@ -31,6 +31,7 @@ CLEAR = 0.75
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
+_IS_LATIN = (_LOWER >= 97) & (_LOWER <= 122)
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -135,12 +136,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(part: pa.RecordBatch) -> list[pa.Array]:
         column = part.column("text")
         data, offsets = text_buffer(column)
-        best, score = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows)
+        best, score, lettered = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows), np.zeros(part.num_rows, bool)
         for a, b in chunks(offsets):
+            text, places = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             if model.languages:
-                best[a:b], score[a:b] = _scores(model, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-        latin = np.concatenate([[0], np.cumsum((_LOWER[data] >= 97) & (_LOWER[data] <= 122))])
-        lettered = latin[offsets[1:]] > latin[offsets[:-1]]
+                best[a:b], score[a:b] = _scores(model, text, places)
+            latin = np.flatnonzero(_IS_LATIN[text])
+            lettered[a:b] = np.diff(np.searchsorted(latin, places)) > 0
         for k in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
             lettered[k] = any(map(str.isalpha, column[int(k)].as_py()))
         known = lettered & bool(model.languages)

@@ -6,11 +6,13 @@ It is a grouped prefix join:
 
 1. Shingles get one global order, rare ones first. It comes from counts in a
    fixed number of hash buckets over all documents.
-2. Two sets that are similar enough share a shingle among the first few of
-   each (the prefix). Documents with the same prefix and set size collapse
-   into one group, so thousands of copies cost as much as one.
+2. Two sets that are similar enough share shingles among the first few of
+   each (the prefix), the more the longer it is. Documents with the same
+   prefix and set size collapse into one group, so thousands of copies cost
+   as much as one.
 3. An inverted index over the groups' prefixes gives group pairs, which are
-   filtered by size and by a bound on the overlap from small parity bitmaps.
+   filtered by size, by the number of prefix shingles they share, and by a
+   bound on the overlap from small parity bitmaps.
 4. Groups connected by what is left are expanded to their distinct members,
    and these are compared exactly, shingle by shingle, in blocks.
 
@@ -74,6 +76,11 @@ def _least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-size * percent // 100)
 
 
+def _shared_in_prefix(size):
+    """Prefix shingles that a set shares with any linked one of its size or more."""
+    return size // 64 + 1
+
+
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: set size, two fingerprints of the set, prefix and parity bitmap."""
     order = shingle_order(docs, width)
@@ -94,7 +101,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             bitmap = np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
             ranked = np.lexsort((hashes, order[_buckets(hashes)], rows))
             place = np.arange(len(rows)) - ends[rows]
-            length = np.where(some, size - _least_overlap(size, percent) + 1, 0)
+            length = np.where(some, size - _least_overlap(size, percent) + _shared_in_prefix(size), 0)
             prefix = hashes[ranked][place < length[rows]].view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -166,13 +173,14 @@ def _candidate_clusters(groups: DataFrame, percent: int) -> DataFrame:
     index = groups.select(F.explode("prefix").alias("token"), "group", "n")
     index = index.repartition("token").sortWithinPartitions("token", "n", "group")
     pairs = index.mapInArrow(_listed_pairs(percent), "a long, b long, long boolean")
-    pairs = pairs.groupBy("a", "b").agg(F.max("long").alias("long"))
+    pairs = pairs.groupBy("a", "b").agg(F.max("long").alias("long"), F.count("*").alias("shared"))
     seen = groups.select("group", "n", "bitmap", "mixed")
     for side in ("a", "b"):
         pairs = pairs.join(seen.select(*[F.col(c).alias(side if c == "group" else f"{c}_{side}") for c in seen.columns]), side)
     apart = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     # sets this similar differ in at most this many shingles
     near = apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    near &= F.col("shared") >= F.floor(F.least("n_a", "n_b") / 64) + 1
     edges = pairs.where(F.col("long") | F.col("mixed_a") | F.col("mixed_b") | near).select("a", "b")
     found = components(edges).select(F.col("id").alias("group"), F.col("component").alias("cluster"))
     alone = groups.where("mixed").select("group", F.col("group").alias("cluster")).join(found, "group", "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsense.llm.graphs import saved
-from tillsense.llm.shingles import chunks, text_buffer
+from tillsense.llm.shingles import IS_SPACE, chunks, text_buffer
 
 #: Tokens that one call of the packer places; bounds the memory of a task.
 ROUND_TOKENS = 4_000_000
@@ -31,36 +31,89 @@ ROUND_TOKENS = 4_000_000
 LOOSE = 0.005
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(settings: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+#: Distinct words whose ids a task remembers.
+WORDS_KEPT = 1_000_000
+#: Bytes of text encoded at once.
+TEXT_BYTES = 4 << 20
+#: Words encoded in one call.
+WORDS_AT_ONCE = 500
 
-    tokenizer = Tokenizer.from_str(settings)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+_WORDLIKE, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_WORDLIKE[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_MARK[33:127] = ~_WORDLIKE[33:127]
+_MARK[ord("'")] = False
 
 
-def token_ids(texts: pa.Array, settings: str, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """All token ids of ``texts``, each text's followed by ``end``, and their offsets.
+@lru_cache(maxsize=1)
+def _shared_tokenizer(settings: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return WordTokenizer(settings)
 
-    For tokenizers that drop white space, so that a text's tokens are those
-    of its words: each distinct word of the batch is encoded once.
+
+class WordTokenizer:
+    """Token ids of texts for tokenizers that drop white space.
+
+    Such a tokenizer never joins words across white space, nor an ASCII
+    letter or digit with an ASCII mark other than the apostrophe. Texts are
+    cut there, and each distinct part is encoded once.
     """
-    words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-    coded = words.flatten().dictionary_encode()
-    known = coded.dictionary.to_pylist()
-    encoded = [x.ids for x in _tokenizer(settings).encode_batch(known, add_special_tokens=False)]
-    encoded.append([end])
-    size = np.array([len(x) for x in encoded])
-    first = np.cumsum(size) - size
-    vocabulary = np.array([i for x in encoded for i in x], np.int32)
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    codes = np.insert(coded.indices.to_numpy().astype(np.int64), offsets[1:], len(known))
-    length = size[codes]
-    total = np.concatenate([[0], np.cumsum(length)])
-    ids = vocabulary[np.arange(total[-1]) + np.repeat(first[codes] - total[:-1], length)]
-    return ids, total[offsets + np.arange(len(offsets))]
+
+    def __init__(self, settings: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(settings)
+        self.tokenizer.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode words not seen before, many in one call."""
+        ids, sizes = [self.ids], []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words.slice(first, WORDS_AT_ONCE).to_pylist()
+            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            heads = np.cumsum([0, *(len(w) + 1 for w in some)])
+            owner = np.searchsorted(heads, [a for a, _ in encoded.offsets], "right") - 1
+            sizes.append(np.bincount(owner, minlength=len(some)))
+            ids.append(np.array(encoded.ids, np.int32))
+        self.known = pa.concat_arrays([self.known, words])
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def _codes(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones."""
+        if len(self.known) > WORDS_KEPT:
+            self.forget()
+        codes = pc.index_in(words, self.known)
+        if codes.null_count:
+            self._learn(words.filter(codes.is_null()).unique())
+            codes = pc.index_in(words, self.known)
+        return codes.to_numpy()
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a buffer, each text's followed by ``end``, and their offsets."""
+        letter, mark = _WORDLIKE[data], _MARK[data]
+        cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+        data, offsets = np.insert(data, cuts, 32), offsets + np.searchsorted(cuts, offsets, "left")
+        inside = ~IS_SPACE[data]
+        begins = np.append(inside, False)
+        begins[1:] &= ~inside
+        heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+        begins[heads] = inside[heads]
+        starts = np.flatnonzero(begins)
+        # a word reaches to the next one; white space at its end is trimmed off
+        bounds = np.append(starts, len(data)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        codes = np.insert(self._codes(pc.ascii_trim_whitespace(words)), of_text := np.searchsorted(starts, offsets[1:]), -1)
+        ids, first = np.append(self.ids, np.int32(end)), np.append(self.ends[:-1], len(self.ids))
+        size = np.append(np.diff(self.ends), 1)[codes]
+        total = np.concatenate([[0], np.cumsum(size)])
+        out = ids[np.arange(total[-1]) + np.repeat(first[codes] - total[:-1], size)]
+        return out, total[np.concatenate([[0], of_text + np.arange(1, len(offsets))])]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end: int = 0) -> DataFrame:
@@ -75,10 +128,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
         settings = file.read()
 
     def cut(batches):
+        encode = _shared_tokenizer(settings)
         for batch in batches:
-            _, bytes_before = text_buffer(batch.column("text"))
-            for a, b in chunks(bytes_before):
-                ids, offsets = token_ids(batch.column("text").slice(a, b - a), settings, end)
+            data, places = text_buffer(batch.column("text"))
+            for a, b in chunks(places, TEXT_BYTES):
+                ids, offsets = encode(data[places[a] : places[b]], places[a : b + 1] - places[a], end)
                 count = -(-np.diff(offsets) // capacity)
                 row = np.repeat(np.arange(b - a), count)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)

@@ -21,7 +21,7 @@ CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_IS_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+IS_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -32,7 +32,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))[_LOWER]
-_BYTE_CODE[_IS_SPACE] = 0
+_BYTE_CODE[IS_SPACE] = 0
 
 
 def _powers(n: int) -> np.ndarray:
@@ -63,7 +63,7 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row number of every word, in text order."""
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
