@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tillsense.llm import language_id
 from tillsense.llm.columns import with_columns
 from tillsense.llm.decontamination import with_benchmark_hits
+from tillsense.llm.html_text import with_main_text
 from tillsense.llm.ngram_join import near_duplicates
 from tillsense.llm.packing import pack, token_pieces
 from tillsense.llm.pseudonyms import with_pseudonyms
+from tillsense.llm.sharding import shard_along_curve
+from tillsense.llm.url_filter import judge_urls
+from tillsense.llm.vector_dedup import near_vectors
 
 #: Session setting with the secret behind the pseudonyms.
 KEY_SETTING = "spark.tillsense.pseudonymKey"
@@ -70,3 +74,39 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = language_id.train(docs.where("not held_out"))
     return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to each other, whatever their labels."""
+    return near_vectors(table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """24 shards of documents along a curve through language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source", "n_chars"
+    )
+    sharded = shard_along_curve(docs, ["lang", "source", "n_chars"], key="doc_id", shards=24)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Hosts and paths that are known to be wanted or unwanted.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the character models."""
+    return judge_urls(table(spark, tables_dir, "pages"), "page_id", URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = with_main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
