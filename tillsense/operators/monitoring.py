@@ -81,6 +81,9 @@ def sensor_changepoints(
 OUTLIER_FEATURES = ("SalesAmount", "Quantity", "Temperature", "hour")
 MIN_SCALE = {"SalesAmount": 1.0, "Quantity": 1.0, "Temperature": 0.5, "hour": 2.0}
 QUANTILE_ACCURACY = 1000
+# Parts that a store's orders are spread over, and the number that stands for no store.
+SPREAD = 16
+NO_STORE = -(1 << 62)
 
 
 def order_outlier_scores(silver: DataFrame) -> DataFrame:
@@ -90,10 +93,14 @@ def order_outlier_scores(silver: DataFrame) -> DataFrame:
     the median and the median absolute deviation come from approximate
     quantile sketches. An order's score is the root mean square of its
     robust z-scores (|value - median| / (1.4826 MAD), the scale floored per
-    feature), each capped at 50;
-    ``top_feature`` names the largest. Missing values add nothing.
+    feature); ``top_feature`` names the largest. Missing values add nothing.
+    Orders without a store are compared with each other. A store's orders are
+    spread over several tasks, so a large one holds none of them up.
     """
-    orders = silver.where(F.col("OrderID").isNotNull() & F.col("StoreID").isNotNull()).select(
+    spread = F.pmod(F.xxhash64("OrderID"), F.lit(SPREAD)).alias("_part")
+    orders = silver.where(F.col("OrderID").isNotNull()).select(
+        spread,
+        F.coalesce("StoreID", F.lit(NO_STORE)).alias("_store"),
         "OrderID",
         "StoreID",
         F.col("SalesAmount").alias("SalesAmount"),
@@ -101,23 +108,23 @@ def order_outlier_scores(silver: DataFrame) -> DataFrame:
         F.when(plausible_reading("Temperature"), F.col("Temperature")).alias("Temperature"),
         F.hour("OrderTime").cast("double").alias("hour"),
     )
-    medians = orders.groupBy("StoreID").agg(
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))).alias("_part")
+    medians = orders.groupBy("_store").agg(
         *[F.percentile_approx(f, 0.5, QUANTILE_ACCURACY).alias(f"{f}_med") for f in OUTLIER_FEATURES]
     )
-    with_med = orders.join(medians, "StoreID")
-    mads = with_med.groupBy("StoreID").agg(
+    with_med = orders.join(medians.select("*", parts), ["_store", "_part"])
+    mads = with_med.groupBy("_store").agg(
         *[
             F.percentile_approx(F.abs(F.col(f) - F.col(f"{f}_med")), 0.5, QUANTILE_ACCURACY).alias(f"{f}_mad")
             for f in OUTLIER_FEATURES
         ]
     )
-    scored = with_med.join(mads, "StoreID")
+    scored = with_med.join(mads.select("*", parts), ["_store", "_part"])
     zs = []
     for f in OUTLIER_FEATURES:
         scale = F.greatest(F.col(f"{f}_mad") * 1.4826, F.lit(MIN_SCALE[f]))
         z = F.abs(F.col(f) - F.col(f"{f}_med")) / scale
-        # least() skips nulls, so a missing value is kept null explicitly.
-        zs.append(F.when(z.isNotNull(), F.least(z, F.lit(50.0))).alias(f"z_{f}"))
+        zs.append(z.alias(f"z_{f}"))
     scored = scored.select("OrderID", "StoreID", *zs)
     squares = [F.coalesce(F.pow(F.col(f"z_{f}"), 2), F.lit(0.0)) for f in OUTLIER_FEATURES]
     present = [F.col(f"z_{f}").isNotNull().cast("int") for f in OUTLIER_FEATURES]

@@ -69,7 +69,7 @@ def dedup_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store silver; returns the stored table."""
-    lake = run_lakehouse(spark, "silver")
+    lake = run_lakehouse(spark)
     lake.ensure_layers()
     lake.write(silver(spark, tables_dir), "silver", SILVER_TABLE)
     return lake.read("silver", SILVER_TABLE)
@@ -81,10 +81,10 @@ def preview_orders(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
 
 
 def _store_gold(spark: SparkSession, df: DataFrame, name: str, merge_schema: bool = False) -> DataFrame:
-    lake = run_lakehouse(spark, "gold")
+    lake = run_lakehouse(spark)
     lake.ensure_layers()
     lake.write(df, "gold", name, merge_schema=merge_schema)
-    return lake.read("gold", name)
+    return lake.read("gold", name).select(*df.columns)
 
 
 def monthly_sales_basic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ DataFrames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,6 +21,44 @@ BODY_SCHEMA = StructType(MESSAGE_FIELDS.fields + [StructField(CORRUPT, StringTyp
 FIELD_NAMES = [f.name for f in MESSAGE_FIELDS.fields]
 
 
+# Kinds of JSON value that each declared type accepts, as variants name them.
+KINDS = {"bigint": ("BIGINT",), "int": ("BIGINT",), "double": ("BIGINT", "DOUBLE", "DECIMAL"), "string": ("STRING",)}
+
+
+def _is_one_object(body: Column) -> Column:
+    """True for text that is exactly one JSON object with fields of the declared kinds.
+
+    The text is read as the only element of an array, so anything after the
+    object shows as a second element or as broken JSON.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+    def kind(path: str) -> Column:
+        found = F.schema_of_variant(F.variant_get(whole, path, "variant"))
+        return F.coalesce(F.regexp_extract(found, r"^([A-Z]+)", 1), F.lit("VOID"))
+
+    ok = whole.isNotNull() & (kind("$[0]") == "OBJECT") & F.variant_get(whole, "$[1]", "variant").isNull()
+    for field in MESSAGE_FIELDS.fields:
+        ok &= kind(f"$[0].{field.name}").isin("VOID", *KINDS[field.dataType.simpleString()])
+    return ok
+
+
+def broker_messages(records: DataFrame, lanes: int = 1 << 10) -> DataFrame:
+    """Records of a partitioned broker source as the message columns of the stream jobs.
+
+    Takes ``partition``, ``offset``, ``timestamp`` and ``value``. The id is
+    ``offset * lanes + partition``: it increases within a partition and never
+    repeats while there are at most ``lanes`` partitions.
+    """
+    return records.select(
+        (F.col("offset") * lanes + F.col("partition")).cast("bigint").alias("message_id"),
+        F.col("partition").cast("int").alias("lane"),
+        F.col("offset").cast("bigint").alias("seq_no"),
+        F.col("timestamp").alias("enqueued_at"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Parse each body; adds the order fields and ``well_formed``.
 
@@ -32,9 +70,8 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(
         F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     )
-    is_object = F.trim(F.col("body")).startswith("{")
     decoded = messages.withColumn("_m", parsed)
-    ok = is_object & F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull()
+    ok = _is_one_object(F.col("body")) & F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull()
     return decoded.select(
         *[c for c in messages.columns],
         *[F.col(f"_m.{n}").alias(n) for n in FIELD_NAMES],
