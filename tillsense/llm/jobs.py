@@ -17,6 +17,7 @@ from tillsense.llm.html_text import with_main_text
 from tillsense.llm.ngram_join import near_duplicates
 from tillsense.llm.packing import pack, token_pieces
 from tillsense.llm.pseudonyms import with_pseudonyms
+from tillsense.llm.repeats import without_repeats
 from tillsense.llm.sharding import shard_along_curve
 from tillsense.llm.url_filter import judge_urls
 from tillsense.llm.vector_dedup import near_vectors
@@ -110,3 +111,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     pages = with_main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte passages that occur elsewhere too."""
+    docs = without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    taken = F.aggregate("removed", F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["start"])
+    return docs.select(
+        "doc_id", "n_bytes", taken.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
