@@ -17,6 +17,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of a few numbers that are sent to every executor at most.
+SMALL = 1_000_000
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a saved table of few narrow columns, marked for broadcast if it has up to SMALL rows.
+
+    Beyond that it is joined by shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() <= SMALL else df
+
+
 def _contract(edges: DataFrame, large: bool) -> DataFrame:
     """One star step: neighbours of each node move to its smallest neighbour.
 

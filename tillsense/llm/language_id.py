@@ -55,7 +55,7 @@ def codewords(n: int) -> np.ndarray:
     """
     if n <= 6:
         splits = [s for k in range(1, n) for s in combinations(range(1, n), k)]
-        return np.array([[i in s for s in splits] for i in range(n)], dtype=bool).reshape(n, -1)
+        return np.array([[i in s for s in splits] for i in range(n)], dtype=bool).reshape(n, len(splits))
     rng, columns = np.random.default_rng(n), 16 * int(np.ceil(np.log2(n)))
     return np.stack([rng.permutation(n) % 2 == 0 for _ in range(columns)], axis=1)
 

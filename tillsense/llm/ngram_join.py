@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsense.llm.graphs import components, saved
+from tillsense.llm.graphs import components, saved, sent_if_small
 from tillsense.llm.shingles import chunks, distinct_per_row, mix, shingle_hashes, text_buffer
 
 #: Hash buckets of the shingle order; their counts take 1 MB.
@@ -315,7 +315,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     placed = groups.join(clusters, "group").select("n", "prefix_key", "cluster")
     members = sets.join(placed, ["n", "prefix_key"]).select(F.col("first_id").alias("doc_id"), "n", "cluster")
-    blocks = _blocks(members, percent).join(docs.select("doc_id", "text"), "doc_id")
+    visits = sent_if_small(saved(_blocks(members, percent)))
+    blocks = docs.select("doc_id", "text").join(visits, "doc_id")
     blocks = blocks.select("block", "own", "doc_id", "text").repartition("block").sortWithinPartitions("block")
     links = blocks.mapInArrow(_verified(width, percent), "a long, b long")
 

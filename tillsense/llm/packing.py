@@ -26,15 +26,15 @@ from tillsense.llm.graphs import saved
 from tillsense.llm.shingles import IS_SPACE, chunks, text_buffer
 
 #: Tokens that one call of the packer places; bounds the memory of a task.
-ROUND_TOKENS = 4_000_000
+ROUND_TOKENS = 2_000_000
 #: Sequences with more than this share of room are packed again.
 LOOSE = 0.005
 
 
 #: Distinct words whose ids a task remembers.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 #: Bytes of text encoded at once.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 #: Words encoded in one call.
 WORDS_AT_ONCE = 500
 
@@ -130,6 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     def cut(batches):
         encode = _shared_tokenizer(settings)
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             data, places = text_buffer(batch.column("text"))
             for a, b in chunks(places, TEXT_BYTES):
                 ids, offsets = encode(data[places[a] : places[b]], places[a : b + 1] - places[a], end)
