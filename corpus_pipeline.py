@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillsense.config import shared_dir, unique_name
 from tillsense.llm import jobs, language_id
 from tillsense.llm.decontamination import with_benchmark_hits
+from tillsense.llm.graphs import saved, sent_if_small
 from tillsense.llm.ngram_join import near_duplicates
 from tillsense.llm.packing import pack, token_pieces
 from tillsense.llm.pseudonyms import with_pseudonyms
@@ -27,10 +28,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates.
 
-    Of rows that share a doc_id one stays; rows without a doc_id go.
+    Rows that share a doc_id stay or go together; rows without one stay.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    others = saved(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    return docs.join(sent_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
