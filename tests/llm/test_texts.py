@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tillsense.llm import language_id
 from tillsense.llm.decontamination import nearest, with_benchmark_hits
 from tillsense.llm.html_text import main_text
-from tillsense.llm.packing import best_fit, pack, token_pieces
+from tillsense.llm.packing import best_fit, pack, pack_texts, token_pieces
 from tillsense.llm.pseudonyms import Permutation, luhn_digit, pseudonymise
 from tillsense.llm.repeats import without_repeats
 
@@ -100,6 +101,8 @@ def test_token_pieces_equal_direct_encoding(spark):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert [x for r in own for x in r.ids] == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
     assert len({r.sequence_id for r in rows}) == -(-sum(r.length for r in rows) // 2048)
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in pack_texts(docs, path, checksums=True).collect()}
+    assert sums == {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows}
 
 
 @pytest.mark.parametrize("outer", ["article", "div"])

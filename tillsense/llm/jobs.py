@@ -4,18 +4,15 @@ from __future__ import annotations
 
 import os
 import secrets
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsense.llm import language_id
-from tillsense.llm.columns import with_columns
 from tillsense.llm.decontamination import with_benchmark_hits
 from tillsense.llm.html_text import with_main_text
 from tillsense.llm.ngram_join import near_duplicates
-from tillsense.llm.packing import pack, token_pieces
+from tillsense.llm.packing import pack_texts
 from tillsense.llm.pseudonyms import with_pseudonyms
 from tillsense.llm.repeats import without_repeats
 from tillsense.llm.sharding import shard_along_curve
@@ -53,14 +50,7 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = token_pieces(table(spark, tables_dir, "documents"), tokenizer_path())
-
-    def checksums(part: pa.RecordBatch) -> list[pa.Array]:
-        ids = part.column("ids")
-        values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-        return [pa.array([zlib.crc32(values[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)], pa.int64())]
-
-    return pack(with_columns(pieces, "ids_crc32 long", checksums).drop("ids"))
+    return pack_texts(table(spark, tables_dir, "documents"), tokenizer_path(), checksums=True)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ tasks hardly matters for the number of sequences.
 from __future__ import annotations
 
 import os
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsense.llm.graphs import saved
 from tillsense.llm.shingles import IS_SPACE, chunks, text_buffer
@@ -116,14 +118,11 @@ class WordTokenizer:
         return out, total[np.concatenate([[0], of_text + np.arange(1, len(offsets))])]
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end: int = 0) -> DataFrame:
-    """Documents as pieces of at most ``capacity`` token ids.
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
-    Takes ``doc_id`` and ``text``; a null text counts as empty. Each
-    document's ids are followed by ``end``, so every document has a piece.
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it),
-    ``length`` and ``ids``. The tokenizer file is read on the driver.
-    """
+
+def _cutter(tokenizer_path: str, capacity: int, end: int):
+    """Turns batches of texts into batches of token pieces."""
     with open(tokenizer_path, encoding="utf-8") as file:
         settings = file.read()
 
@@ -150,7 +149,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>")
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end: int = 0) -> DataFrame:
+    """Documents as pieces of at most ``capacity`` token ids.
+
+    Takes ``doc_id`` and ``text``; a null text counts as empty. Each
+    document's ids are followed by ``end``, so every document has a piece.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it),
+    ``length`` and ``ids``. The tokenizer file is read on the driver.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_cutter(tokenizer_path, capacity, end), PIECES)
 
 
 class RoomTree:
@@ -208,9 +218,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, np.array(left, np.int64)
 
 
-def _packed(pieces: DataFrame, capacity: int, first: int) -> DataFrame:
-    """Rows placed by best fit within each partition, ROUND_TOKENS at a time."""
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "room": F.lit(0).cast("long")}).schema
+def _placer(capacity: int, first: int):
+    """Places rows by best fit within each partition, ROUND_TOKENS at a time."""
 
     def pack(batches):
         base = first + (TaskContext.get().partitionId() << 36)
@@ -225,7 +234,7 @@ def _packed(pieces: DataFrame, capacity: int, first: int) -> DataFrame:
             for x in held:
                 here = slice(at, at := at + x.num_rows)
                 new = [base + sequence[here], offset[here], left[sequence[here]]]
-                yield pa.RecordBatch.from_arrays([*x.columns, *map(pa.array, new)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*x.columns, *map(pa.array, new)], names=[*x.schema.names, "sequence_id", "offset", "room"])
             base += len(left)
             held, tokens = [], 0
 
@@ -239,7 +248,20 @@ def _packed(pieces: DataFrame, capacity: int, first: int) -> DataFrame:
         if held:
             yield from place()
 
-    return pieces.mapInArrow(pack, schema)
+    return pack
+
+
+PLACE = "sequence_id long, offset long, room long"
+
+
+def _finished(placed: DataFrame, capacity: int) -> DataFrame:
+    """Rows of the first round, with loosely filled sequences packed again."""
+    placed = saved(placed)
+    columns = [c for c in placed.columns if c not in ("sequence_id", "offset", "room")]
+    loose = placed.where(F.col("room") > LOOSE * capacity)
+    tokens = loose.agg(F.sum("length")).first()[0] or 0
+    again = loose.select(*columns).repartition(tokens // ROUND_TOKENS + 1).mapInArrow(_placer(capacity, 1 << 62), placed.schema)
+    return placed.where(F.col("room") <= LOOSE * capacity).unionByName(again).drop("room")
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -248,9 +270,26 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Returns all columns, with ``sequence_id`` (any number) and ``offset``,
     the row's place there. Offsets leave no gaps.
     """
-    placed = saved(_packed(pieces.drop("sequence_id", "offset", "room"), capacity, 0))
-    loose = placed.where(F.col("room") > LOOSE * capacity)
-    tokens = loose.agg(F.sum("length")).first()[0] or 0
-    again = loose.select(*pieces.drop("sequence_id", "offset", "room").columns).repartition(tokens // ROUND_TOKENS + 1)
-    again = _packed(again, capacity, 1 << 62)
-    return placed.where(F.col("room") <= LOOSE * capacity).unionByName(again).drop("room")
+    pieces = pieces.drop("sequence_id", "offset", "room")
+    schema = StructType(pieces.schema.fields + StructType.fromDDL(PLACE).fields)
+    return _finished(pieces.mapInArrow(_placer(capacity, 0), schema), capacity)
+
+
+def _checksums(batches):
+    """Pieces with the CRC-32 of their little-endian ids instead of the ids."""
+    for batch in batches:
+        ids = batch.column("ids")
+        values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+        sums = pa.array([zlib.crc32(values[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)], pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sums], names=[*batch.schema.names[:-1], "ids_crc32"])
+
+
+def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end: int = 0, checksums: bool = False) -> DataFrame:
+    """``pack(token_pieces(...))`` in one pass over the texts, with half the Python processes.
+
+    ``checksums`` returns ``ids_crc32`` in place of ``ids``.
+    """
+    cut, place = _cutter(tokenizer_path, capacity, end), _placer(capacity, 0)
+    schema = PIECES.replace("ids array<int>", "ids_crc32 long") if checksums else PIECES
+    steps = (lambda batches: place(_checksums(cut(batches)))) if checksums else (lambda batches: place(cut(batches)))
+    return _finished(docs.select("doc_id", "text").mapInArrow(steps, f"{schema}, {PLACE}"), capacity)
