@@ -15,7 +15,7 @@ from tillsense.llm import jobs, language_id
 from tillsense.llm.decontamination import with_benchmark_hits
 from tillsense.llm.graphs import saved, sent_if_small
 from tillsense.llm.ngram_join import near_duplicates
-from tillsense.llm.packing import pack, token_pieces
+from tillsense.llm.packing import pack_texts
 from tillsense.llm.pseudonyms import with_pseudonyms
 
 
@@ -48,7 +48,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of all documents with their token ids and their places in sequences of 2048."""
-    return pack(token_pieces(docs, jobs.tokenizer_path()))
+    return pack_texts(docs, jobs.tokenizer_path())
 
 
 STAGES = [
