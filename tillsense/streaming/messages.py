@@ -43,17 +43,26 @@ def _is_one_object(body: Column) -> Column:
     return ok
 
 
-def broker_messages(records: DataFrame, lanes: int = 1 << 10) -> DataFrame:
+# Partitions and offsets that fit together into one id.
+PARTITION_BITS, OFFSET_BITS = 20, 43
+
+
+def broker_messages(records: DataFrame) -> DataFrame:
     """Records of a partitioned broker source as the message columns of the stream jobs.
 
-    Takes ``partition``, ``offset``, ``timestamp`` and ``value``. The id is
-    ``offset * lanes + partition``: it increases within a partition and never
-    repeats while there are at most ``lanes`` partitions.
+    Takes ``partition``, ``offset``, ``timestamp`` and ``value``, in batch or as
+    a stream. The id is made of offset and partition: a record read again keeps
+    it, and it increases within a partition. A number too large for it fails the
+    job, as ids could repeat.
     """
+    partition, offset = F.col("partition").cast("bigint"), F.col("offset").cast("bigint")
+    fits = partition.between(0, (1 << PARTITION_BITS) - 1) & offset.between(0, (1 << OFFSET_BITS) - 1)
     return records.select(
-        (F.col("offset") * lanes + F.col("partition")).cast("bigint").alias("message_id"),
+        F.when(fits, offset * (1 << PARTITION_BITS) + partition)
+        .otherwise(F.raise_error(F.lit("partition or offset out of range")).cast("bigint"))
+        .alias("message_id"),
         F.col("partition").cast("int").alias("lane"),
-        F.col("offset").cast("bigint").alias("seq_no"),
+        offset.alias("seq_no"),
         F.col("timestamp").alias("enqueued_at"),
         F.col("value").cast("string").alias("body"),
     )
