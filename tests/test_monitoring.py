@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillsense.operators import models, monitoring
+from tillsense.operators import models, monitoring, series
 from tillsense.plans import jobs
 
 SILVER = (
@@ -75,6 +75,29 @@ def test_segments_cover_every_store_once(spark):
     assert {r.segment for r in segments} <= {0, 1, 2}
 
 
+def test_segments_tell_planted_kinds_of_stores_apart(spark):
+    # Made-up stores of two kinds: small, cool and calm, or large, hot and full of anomalies.
+    start = dt.datetime(2024, 1, 1, 12)
+    rows = []
+    for store in range(12):
+        large = store % 2
+        for k in range(20):
+            t = 20.0 + 12 * large + 0.1 * (k % 5)
+            rows.append((store * 100 + k, start + dt.timedelta(days=k), "N", store, 5.0 + 500 * large, 1, t, large, "None", 0))
+    found = {r.StoreID: r.segment for r in models.store_segments(orders(spark, rows), k=2).collect()}
+    assert len({found[s] for s in range(0, 12, 2)}) == len({found[s] for s in range(1, 12, 2)}) == 1
+    assert found[0] != found[1]
+
+
+def test_forecast_counts_days_without_sales(spark):
+    # Made-up store that sells for 70 on Mondays only.
+    start = dt.date(2024, 1, 1)
+    rows = [(9, start + dt.timedelta(days=7 * w), 0, 0, 70.0) for w in range(20)]
+    trend = spark.createDataFrame(rows, "StoreID long, Day date, SystemAnomalies long, TempAnomalies long, Sales double")
+    got = models.daily_sales_forecast(series.anomaly_trend_filled(trend)).collect()
+    assert sum(r.forecast for r in got) == pytest.approx(140.0, abs=15.0)
+
+
 def test_forecast_follows_a_clean_trend(spark):
     # Made-up daily sales rising by 2 a day, with no weekday pattern.
     start = dt.date(2024, 1, 1)

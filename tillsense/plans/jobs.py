@@ -378,8 +378,8 @@ def store_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fourteen-day daily sales forecast per store from the daily trend."""
-    return models.daily_sales_forecast(trend(spark, tables_dir))
+    """Fourteen-day daily sales forecast per store from the gap-free daily trend."""
+    return models.daily_sales_forecast(series.anomaly_trend_filled(trend(spark, tables_dir)))
 
 
 def sensor_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
