@@ -88,11 +88,23 @@ def test_silver_merge_keeps_the_first_arrival(spark):
     assert rows[5].Region == "SOUTH" and rows[5].OrderTime == dt.datetime(2024, 12, 2, 8)
 
 
-def test_running_sales_count_each_order_once(spark):
+def test_running_sales_count_each_order_by_its_first_arrival(spark):
     _, _, out, _ = run_twice(spark, lambda m, o, c: streaming.start_region_day_sales(m, o, c, availableNow=True))
-    rows = {(r.Region, str(r.Day)): (r.orders, r.TotalSales) for r in streaming.read_stream_table(spark, out, streaming.REGION_DAY_SCHEMA).collect()}
-    assert rows[("NORTH", "2024-12-01")][0] == 2
-    assert rows[("SOUTH", "2024-12-02")] == (1, 10.0)
+    rows = {(r.Region, str(r.Day)): (r.orders, r.TotalSales, r.UnitsSold) for r in streaming.region_day_sales(spark, out).collect()}
+    assert rows == {("NORTH", "2024-12-01"): (2, 109.0, 2), ("SOUTH", "2024-12-02"): (1, 10.0, 1)}
+
+
+def test_hourly_anomalies_follow_the_first_arrival(spark):
+    # Made-up messages: order 7 comes again in a later file with a smaller
+    # message_id, another hour and no flag, so its first row counts no more.
+    batches = [
+        [(21, 0, 1, body(6, flag=1)), (22, 0, 2, body(7, flag=1, when="2024-12-01T12:00:00Z"))],
+        [(20, 1, 1, body(7, amount=3.0)), (23, 0, 3, body(6, flag=0))],
+    ]
+    for every in (1, 1000):
+        out = run_batches(spark, batches, lambda m, o, c: streaming.start_store_hourly_anomalies(m, o, c, fold_every=every, availableNow=True))
+        rows = [tuple(r) for r in streaming.store_hourly_anomalies(spark, out).collect()]
+        assert rows == [(5, dt.datetime(2024, 12, 1, 10), 2, 1, 0, 13.0)]
 
 
 def more_messages():

@@ -5,14 +5,14 @@ checkpointed ``foreachBatch`` sink and returns the ``StreamingQuery``. A
 restart from the same checkpoint resumes after the last committed batch;
 a batch cut short is replayed and its idempotent write replaces itself.
 
-No watermark is set: late messages count however late they are, so the
-deduplication state keeps every OrderID seen. For large streams, run with
-the RocksDB state store provider, which keeps that state on local disk.
+Late messages count however late they are, except in ``start_silver_dedup``.
+What earlier batches brought is kept in tables split into OrderID blocks, and
+a batch reads only the blocks it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -26,7 +26,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillsense.functions.money import money_sum
+from tillsense.config import ensure_checkpoint_dir
+from tillsense.functions.money import as_money
 from tillsense.functions.times import calendar_day, parse_message_time
 from tillsense.operators.dedup import keep_first
 from tillsense.sources.schema import MESSAGE_FIELDS
@@ -35,6 +36,7 @@ from tillsense.streaming.sinks import (
     FOLD_EVERY,
     append_batch,
     fold_deltas,
+    in_partitions,
     path_exists,
     summed_deltas,
     upsert_partitions,
@@ -57,8 +59,8 @@ QUARANTINE_SCHEMA = StructType(
     ]
 )
 
-def _start(df: DataFrame, handler, checkpoint: str, output_mode: str = "append", **trigger) -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+def _start(df: DataFrame, handler, checkpoint: str, **trigger) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -122,52 +124,125 @@ def start_silver_merge(messages: DataFrame, silver_path: str, checkpoint: str, b
 # -- running aggregates ---------------------------------------------------
 
 
-def _deduplicated_orders(messages: DataFrame) -> DataFrame:
-    rows = clean_message_orders(bronze_rows(decode(messages))).where(F.col("OrderID").isNotNull())
-    return rows.dropDuplicates(["OrderID"])
+def _changes(first: DataFrame, orders_path: str, batch_id: int) -> DataFrame:
+    """What a batch changes among first arrivals: new rows with ``sign`` 1, rows they replace with -1.
 
+    ``first`` holds the batch's own first arrivals. They are compared with
+    what earlier batches stored, so a replayed batch gives the same changes.
+    """
+    spark = first.sparkSession
+    if not path_exists(spark, orders_path):
+        return first.withColumn("sign", F.lit(1))
+    blocks = [r[0] for r in first.select("order_block").distinct().collect()]
+    stored = spark.read.parquet(orders_path).where(in_partitions("order_block", blocks) & (F.col("batch_id") < batch_id))
+    stored = stored.select(*first.columns).join(first.select("OrderID"), "OrderID", "left_semi")
+    stored = keep_first(stored, ["OrderID"], [F.col("message_id")])
+    known = stored.select("OrderID", F.col("message_id").alias("_known"))
+    added = first.join(known, "OrderID", "left").where("_known IS NULL OR message_id < _known").drop("_known")
+    replaced = stored.join(added.select("OrderID"), "OrderID", "left_semi")
+    return added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+
+
+def _net_sum(value: Column) -> Column:
+    return F.sum(F.when(F.col("sign") < 0, -value).otherwise(value))
+
+
+def _net_count(condition: Column) -> Column:
+    return _net_sum(F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+
+
+def _start_running(messages: DataFrame, root: str, checkpoint: str, totals_of, keys, sums, block: int, fold_every: int, **trigger) -> StreamingQuery:
+    """Keep totals of first arrivals up to date; each batch writes what it changes under its id."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        first = first_arrivals(batch).withColumn("order_block", F.floor(F.col("OrderID") / block)).checkpoint()
+        fold_deltas(spark, f"{root}/deltas", batch_id, keys, sums, every=fold_every)
+        append_batch(totals_of(_changes(first, f"{root}/orders", batch_id)), f"{root}/deltas", batch_id)
+        append_batch(first.hint("rebalance", F.col("order_block")), f"{root}/orders", batch_id, "order_block")
+
+    return _start(messages, handle, checkpoint, **trigger)
+
+
+REGION_DAY_KEYS = ["Region", "Day"]
+REGION_DAY_SUMS = ["orders", "sales", "priced", "units", "counted"]
 
-def region_day_sales(orders: DataFrame) -> DataFrame:
-    """Orders, sales and units per region and UTC day (batch or streaming)."""
-    return orders.groupBy(F.col("Region"), calendar_day("OrderTime").alias("Day")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        money_sum("SalesAmount").cast("double").alias("TotalSales"),
-        F.sum("Quantity").cast("bigint").alias("UnitsSold"),
+
+def _region_day_totals(changes: DataFrame) -> DataFrame:
+    amount, quantity = as_money("SalesAmount"), F.col("Quantity").cast("bigint")
+    return changes.groupBy("Region", calendar_day("OrderTime").alias("Day")).agg(
+        _net_count(F.lit(True)).alias("orders"),
+        _net_sum(amount).alias("sales"),
+        _net_count(amount.isNotNull()).alias("priced"),
+        _net_sum(quantity).alias("units"),
+        _net_count(quantity.isNotNull()).alias("counted"),
     )
 
 
-def store_hourly_anomalies(orders: DataFrame) -> DataFrame:
-    """Orders, anomalies and sales per store and UTC clock hour (batch or streaming)."""
-    temp = F.col("Temperature")
+def start_region_day_sales(
+    messages: DataFrame, root: str, checkpoint: str, block: int = ORDER_BLOCK, fold_every: int = FOLD_EVERY, **trigger
+) -> StreamingQuery:
+    """Running daily sales per region; each order counts once, by its first arrival, however late.
+
+    Read the totals with ``region_day_sales``.
+    """
+    return _start_running(
+        messages, root, checkpoint, _region_day_totals, REGION_DAY_KEYS, REGION_DAY_SUMS, block, fold_every, **trigger
+    )
+
+
+def region_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, sales and units per region and UTC day over all committed batches."""
+    totals = summed_deltas(spark, f"{root}/deltas", REGION_DAY_KEYS, REGION_DAY_SUMS)
+    if totals is None:
+        return spark.createDataFrame([], REGION_DAY_SCHEMA)
+    return totals.where("orders > 0").select(
+        *REGION_DAY_KEYS,
+        "orders",
+        F.when(F.col("priced") > 0, F.col("sales")).cast("double").alias("TotalSales"),
+        F.when(F.col("counted") > 0, F.col("units")).alias("UnitsSold"),
+    )
+
+
+STORE_HOURLY_KEYS = ["StoreID", "window_start"]
+STORE_HOURLY_SUMS = ["orders", "system_anomalies", "temp_anomalies", "sales", "priced"]
+
+
+def _store_hourly_totals(changes: DataFrame) -> DataFrame:
+    amount, temp = as_money("SalesAmount"), F.col("Temperature")
     return (
-        orders.where(F.col("StoreID").isNotNull() & F.col("OrderTime").isNotNull())
-        .groupBy(F.col("StoreID"), F.date_trunc("hour", "OrderTime").alias("window_start"))
+        changes.where(F.col("StoreID").isNotNull() & F.col("OrderTime").isNotNull())
+        .groupBy("StoreID", F.date_trunc("hour", "OrderTime").alias("window_start"))
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count(F.when(F.col("AnomalyFlag") == 1, F.lit(1))).alias("system_anomalies"),
-            F.count(F.when((temp < 0) | (temp > 35), F.lit(1))).alias("temp_anomalies"),
-            money_sum("SalesAmount").cast("double").alias("sales"),
+            _net_count(F.lit(True)).alias("orders"),
+            _net_count(F.col("AnomalyFlag") == 1).alias("system_anomalies"),
+            _net_count((temp < 0) | (temp > 35)).alias("temp_anomalies"),
+            _net_sum(amount).alias("sales"),
+            _net_count(amount.isNotNull()).alias("priced"),
         )
     )
 
 
-def _start_running(aggregate: DataFrame, keys: list[str], day_of, path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        upsert_partitions(updates.withColumn("_day", day_of), path, keys, "_day", keep="update")
-
-    return _start(aggregate, handle, checkpoint, output_mode="update", **trigger)
-
+def start_store_hourly_anomalies(
+    messages: DataFrame, root: str, checkpoint: str, block: int = ORDER_BLOCK, fold_every: int = FOLD_EVERY, **trigger
+) -> StreamingQuery:
+    """Hourly anomaly counts per store by first arrivals, updated as late messages come in.
 
-def start_region_day_sales(messages: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Running daily sales per region; each order counts once, however late."""
-    agg = region_day_sales(_deduplicated_orders(messages))
-    return _start_running(agg, ["Region", "Day"], F.col("Day"), path, checkpoint, **trigger)
+    Read the totals with ``store_hourly_anomalies``.
+    """
+    return _start_running(
+        messages, root, checkpoint, _store_hourly_totals, STORE_HOURLY_KEYS, STORE_HOURLY_SUMS, block, fold_every, **trigger
+    )
 
 
-def start_store_hourly_anomalies(messages: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Hourly anomaly counts per store, updated as late messages arrive."""
-    agg = store_hourly_anomalies(_deduplicated_orders(messages))
-    return _start_running(agg, ["StoreID", "window_start"], F.to_date("window_start"), path, checkpoint, **trigger)
+def store_hourly_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, anomalies and sales per store and UTC clock hour over all committed batches."""
+    totals = summed_deltas(spark, f"{root}/deltas", STORE_HOURLY_KEYS, STORE_HOURLY_SUMS)
+    if totals is None:
+        return spark.createDataFrame([], STORE_HOURLY_SCHEMA)
+    sales = F.when(F.col("priced") > 0, F.col("sales")).cast("double").alias("sales")
+    return totals.where("orders > 0").select(*STORE_HOURLY_KEYS, "orders", "system_anomalies", "temp_anomalies", sales)
 
 
 REGION_DAY_SCHEMA = StructType(
