@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tillsense.functions.columns import count_below
 from tillsense.sources.tables import write_table
 
 GIB = 1 << 30
+# Share of the target size that compaction fills; the rest is for differences in encoding.
+FILL = 0.95
 # Bits per column of a Z-order key: 256 quantile buckets per column.
 ZORDER_BITS = 8
 
@@ -47,17 +50,39 @@ def files_for(total_bytes: int, target_bytes: int) -> int:
     return max(1, math.ceil(total_bytes / max(1, target_bytes)))
 
 
+@contextmanager
+def _read_splits(spark: SparkSession, size: int):
+    """Let each task of a scan read files of up to ``size`` bytes together."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def compact(spark: SparkSession, name: str, target_bytes: int = GIB) -> dict:
-    """Rewrite ``name`` into as few files of about ``target_bytes`` as needed.
+    """Rewrite ``name`` into few files of at most ``target_bytes``.
 
-    Tables already at or below that file count are left alone, so files
-    never grow in number. Returns row count and files before and after.
+    Each task reads whole files up to that size and writes them as one, so
+    rows keep their order, compress as before and aren't shuffled. Tables
+    already at or below the least file count are left alone. Returns row
+    count and files before and after.
     """
     before, total = file_stats(spark, name)
     wanted = files_for(total, target_bytes)
     table = spark.table(name)
     if before > wanted:
-        rows = write_table(table.repartition(wanted), name, count_rows=True)
+        room = target_bytes if wanted == 1 else int(target_bytes * FILL)
+        with _read_splits(spark, room):
+            rows = write_table(table, name, count_rows=True)
         after, _ = file_stats(spark, name)
     else:
         rows, after = table.count(), before
