@@ -9,26 +9,49 @@ import zlib
 import numpy as np
 import pytest
 
-from tillsense.llm import language_id
+from tillsense.llm import language_id, repeats
 from tillsense.llm.decontamination import nearest, with_benchmark_hits
+from tillsense.llm.graphs import saved
 from tillsense.llm.html_text import main_text
 from tillsense.llm.packing import best_fit, pack, pack_texts, token_pieces
 from tillsense.llm.pseudonyms import Permutation, luhn_digit, pseudonymise
 from tillsense.llm.repeats import without_repeats
 
 
-def test_repeats_match_brute_force(spark):
-    rng = np.random.default_rng(5)
-    noise = ["".join(rng.choice(list("abcdé "), 300)) for _ in range(6)]
-    texts = [noise[0], noise[0], noise[1] + noise[2][:250], noise[2], "x" * 500, noise[3][:199], noise[3][:199], noise[4] + "q" + noise[4][:230], None, ""]
+def without_shared_bytes(texts):
+    """What is left of each text without any 200 bytes that also start elsewhere, by comparing all of them."""
     data, where = [(t or "").encode() for t in texts], {}
     for i, t in enumerate(data):
         for k in range(len(t) - 199):
             where.setdefault(t[k : k + 200], []).append((i, k))
     gone = {(i, x) for places in where.values() if len(places) > 1 for i, k in places for x in range(k, k + 200)}
-    want = {i: bytes(c for k, c in enumerate(t) if (i, k) not in gone) for i, t in enumerate(data)}
+    return {i: bytes(c for k, c in enumerate(t) if (i, k) not in gone) for i, t in enumerate(data)}
+
+
+def test_repeats_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    noise = ["".join(rng.choice(list("abcdé "), 300)) for _ in range(6)]
+    texts = [noise[0], noise[0], noise[1] + noise[2][:250], noise[2], "x" * 500, noise[3][:199], noise[3][:199], noise[4] + "q" + noise[4][:230], None, ""]
     rows = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: bytes(r.kept) for r in rows} == want
+    assert {r.doc_id: bytes(r.kept) for r in rows} == without_shared_bytes(texts)
+
+
+def test_copies_of_a_common_passage_are_spread_over_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    noise = ["".join(rng.choice(list("abcdef "), 400)) for _ in range(41)]
+    texts = [x[: 100 + 5 * k] + noise[40][:230] + x[100 + 5 * k :] for k, x in enumerate(noise[:40])]
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return saved(df)
+
+    monkeypatch.setattr(repeats, "saved", noted)
+    found = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    plans.append(found._jdf.queryExecution().toString())
+    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == without_shared_bytes(texts)
+    assert any("MapInArrow" in p for p in plans)
+    assert not any("RepartitionByExpression [anchor" in p for p in plans)
 
 
 def test_edit_distance_of_the_nearest_part():

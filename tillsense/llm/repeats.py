@@ -6,7 +6,7 @@ text is cut into overlapping stretches around anchors: of all short strings
 within ``length`` bytes, the one with the least hash. Equal passages have
 equal anchors, so they meet under the hash of that string. Most stretches are
 then unique or whole copies of each other, which their hashes tell; only
-those that agree in part are compared byte window by byte window.
+those that agree in part are compared window by window, by their hashes.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsense.llm.columns import with_columns
-from tillsense.llm.graphs import saved
+from tillsense.llm.graphs import saved, sent_if_small
 from tillsense.llm.shingles import chunks, mix, text_buffer
 
 #: Bytes in an anchor.
 ANCHOR = 64
-#: Stretches compared at once.
-STRETCHES = 4000
+#: Neighbouring windows that are looked up together at first.
+TOGETHER = 32
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -91,58 +91,50 @@ def _batches(length: int):
     return find
 
 
-def _cut_out(length: int):
-    """Bytes of each listed stretch of a text."""
+def _in_common(length: int, size: int):
+    """Hash of the bytes that each ``size`` neighbouring windows of a stretch have in common.
 
-    def cut(batches):
-        for batch in batches:
-            for text, places in zip(batch.column("text"), batch.column("places"), strict=True):
-                data, rows = text.as_py().encode(), places.as_py()
-                parts = [data[r["first"] : r["first"] + r["n"] + length - 1] for r in rows]
-                keys = [[r[k] for r in rows] for k in ("anchor", "whole", "lead")]
-                yield pa.RecordBatch.from_arrays([*(pa.array(k, pa.int64()) for k in keys), pa.array(parts, pa.binary())], names=["anchor", "whole", "lead", "part"])
-
-    return cut
-
-
-def _shared_windows(length: int):
-    """Runs of windows that stretches of the same anchor share, from rows sorted by anchor."""
-
-    def runs(rows: pa.Table) -> pa.RecordBatch:
-        anchor, whole, lead = (rows[c].to_numpy() for c in ("anchor", "whole", "lead"))
-        parts = rows["part"].combine_chunks().cast(pa.large_binary())
-        offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
-        data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-        count = np.diff(offsets) - length + 1
-        row = np.repeat(np.arange(len(count)), count)
-        window = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        first = offsets[row] + window
-        # only windows at the same distance from the anchor can be equal without being the same place
-        key = mix(_Hashes(data)(first, first + length) + mix(anchor[row].view(np.uint64) + (lead[row] - window).astype(np.uint64)))
-        _, code, seen = np.unique(key, return_inverse=True, return_counts=True)
-        hit = np.flatnonzero(seen[code] > 1)
-        begin = np.ones(len(hit), bool)
-        begin[1:] = (np.diff(hit) > 1) | (row[hit[1:]] != row[hit[:-1]])
-        end = np.append(begin[1:], True)[: len(hit)]
-        a, b = hit[begin], hit[end]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[row[a]], whole[row[a]], window[a], window[b] + 1)], names=["anchor", "whole", "from", "to"])
-
-    def share(batches):
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(x.num_rows for x in held) >= STRETCHES:
-                rows = pa.Table.from_batches(held)
-                anchor = rows["anchor"].to_numpy()
-                cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-                if cut:
-                    yield runs(rows.slice(0, cut))
-                held = rows.slice(cut).to_batches()
-        if held:
-            yield runs(pa.Table.from_batches(held))
+    Windows are told by their distance, the bytes from their start to the
+    anchor. Only windows at the same distance from equal anchors can be equal
+    without being the same place, so anchor and distance go into the hash.
+    """
 
-    return share
+    def hashed(batches):
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for a, b in chunks(offsets):
+                places = batch.column("places").slice(a, b - a)
+                begin = np.repeat(offsets[a:b] - offsets[a], places.value_lengths().to_numpy())
+                anchor, whole, at, near, far = (places.flatten().field(k).to_numpy() for k in range(5))
+                count = far // size - near // size + 1
+                k = np.repeat(np.arange(len(count)), count)
+                group = near[k] // size + np.arange(len(k)) - np.repeat(np.cumsum(count) - count, count)
+                least, most = group * size, np.minimum(group * size + size - 1, length - ANCHOR)
+                middle = (begin + at)[k]
+                found = _Hashes(data[offsets[a] : offsets[b]])(middle - least, middle - most + length)
+                key = mix(found + mix(anchor[k].view(np.uint64) + group.astype(np.uint64)))
+                columns = key.view(np.int64), whole[k], np.maximum(least, near[k]), np.minimum(most, far[k])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "whole", "near", "far"])
+
+    return hashed
+
+
+def _shared_windows(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """The nearest and farthest window that each kind of stretch shares with another kind.
+
+    Spark counts the hashes, so the copies of a common passage are spread over
+    all tasks. First neighbouring windows are looked up together; only where
+    another stretch has what they have in common are they looked up singly.
+    """
+    ranges = kinds
+    for size in (TOGETHER, 1):
+        places = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "whole", "at", "near", "far")).alias("places"))
+        hashed = texts.join(places, "doc_id").select("text", "places").mapInArrow(_in_common(length, size), "key long, whole long, near long, far long")
+        hashed = saved(hashed)
+        again = saved(hashed.groupBy("key").agg(F.count("*").alias("seen")).where("seen > 1").select("key"))
+        found = hashed.join(sent_if_small(again), "key").groupBy("whole").agg(F.min("near").alias("near"), F.max("far").alias("far"))
+        ranges = kinds.drop("near", "far").join(found, "whole")
+    return found
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -153,20 +145,19 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= length)
     found = texts.mapInArrow(_batches(length), "doc_id long, first long, lead long, n long, anchor long, whole long")
+    found = found.select("doc_id", "anchor", "whole", (F.col("first") + F.col("lead")).alias("at"), (F.col("lead") - F.col("n") + 1).alias("near"), F.col("lead").alias("far"))
     anchors = found.groupBy("anchor").agg(F.count("*").alias("seen"), (F.min("whole") != F.max("whole")).alias("mixed")).where("seen > 1")
-    repeated = saved(found.join(anchors.drop("seen"), "anchor"))
-
-    kinds = repeated.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "lead", "n")).alias("at"))
-    places = kinds.select("at.doc_id", F.struct("anchor", "whole", "at.first", "at.lead", "at.n").alias("place"))
-    places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    parts = texts.join(places, "doc_id").select("text", "places").mapInArrow(_cut_out(length), "anchor long, whole long, lead long, part binary")
-    parts = parts.repartition("anchor").sortWithinPartitions("anchor")
-    shared = parts.mapInArrow(_shared_windows(length), "anchor long, whole long, from long, to long")
-    copied = kinds.where("copies > 1").select("anchor", "whole", F.lit(0).cast("long").alias("from"), F.col("at.n").alias("to"))
-
-    partly = repeated.where("mixed").join(shared.unionByName(copied), ["anchor", "whole"])
-    spans = partly.select("doc_id", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + length - 1).alias("end"))
-    return spans.unionByName(repeated.where("not mixed").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n") + length - 1).alias("end")))
+    repeated = saved(found.join(sent_if_small(saved(anchors.drop("seen"))), "anchor"))
+
+    kinds = repeated.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "near", "far")).alias("one"))
+    kinds = saved(kinds.select("anchor", "whole", "copies", "one.*"))
+    shared = _shared_windows(texts, kinds.drop("copies"), length).unionByName(kinds.where("copies > 1").select("whole", "near", "far"))
+    # all windows of a stretch hold its anchor, so those between the nearest and the farthest shared one add no bytes
+    shared = saved(shared.groupBy("whole").agg(F.min("near").alias("near"), F.max("far").alias("far")))
+
+    partly = repeated.where("mixed").drop("near", "far").join(sent_if_small(shared), "whole")
+    spans = partly.unionByName(repeated.where("not mixed"))
+    return spans.select("doc_id", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + length).alias("end"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
