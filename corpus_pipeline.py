@@ -21,8 +21,7 @@ from tillsense.llm.pseudonyms import with_pseudonyms
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; null and letterless texts go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    return language_id.in_known_language(docs, docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tests.conftest import data_dir
 from tillsense.llm import language_id, repeats
 from tillsense.llm.decontamination import nearest, with_benchmark_hits
 from tillsense.llm.graphs import saved
@@ -102,6 +103,21 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_unknown_and_mixed_languages_are_told(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    long = {r.lang: r.text for r in docs.where("length(text) > 1000").collect()}
+    # sentences made up for the test, in languages that no document is labelled with
+    foreign = ["Сегодня утром мы долго гуляли по берегу реки и говорили о погоде. " * 8, "Kävelimme tänään aamulla pitkään joen rannalla ja puhuimme säästä. " * 8]
+    texts = [*foreign, long["en"][:500] + long["de"][:500], long["fr"][:500] + long["es"][:500], long["en"][:1000]]
+    new = spark.createDataFrame([(-1 - k, t, None) for k, t in enumerate(texts)], docs.schema)
+    kept = {r.doc_id for r in language_id.in_known_language(docs.unionByName(new), docs).select("doc_id").collect()}
+    assert kept & {-1, -2, -5} == {-5}
+    lettered = {r.doc_id for r in docs.where("text rlike '[A-Za-z]'").collect()}
+    assert lettered <= kept
+    found = {r.doc_id: r.ambiguous for r in language_id.identify(new, language_id.train(docs)).collect()}
+    assert found == {-1: True, -2: True, -3: True, -4: True, -5: False}
+
+
 def test_best_fit_fills_sequences():
     lengths = np.array([5, 5, 3, 7, 2, 8, 10, 1, 9])
     sequence, offset, left = best_fit(lengths, 10)
