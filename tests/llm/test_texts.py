@@ -91,6 +91,18 @@ def test_pseudonyms_keep_format_and_links():
         assert pseudonymise(clean, permute) == (clean, {})
 
 
+def test_dates_month_first_and_with_a_time():
+    # all dates are made up for this test
+    permute = Permutation(b"key")
+    for text, shape in (("born 12/31/1985.", r"born (\d\d)/(\d\d)/\d{4}\."), ("at 2024-05-01T10:00", r"at \d{4}-(\d\d)-(\d\d)T10:00"), ("on 2024-05-01Z", r"on \d{4}-(\d\d)-(\d\d)Z")):
+        new, counts = pseudonymise(text, permute)
+        assert counts == {"date": 1} and new != text
+        assert int(re.fullmatch(shape, new)[1]) <= 12
+    days = [f"{a:02d}/{b:02d}/1985" for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
+    assert len({pseudonymise(day, permute)[0] for day in days}) == len(days)
+    assert pseudonymise("13/31/1985", permute) == ("13/31/1985", {})
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "lorem ipsum dolor sit amet", "bb": "quick brown foxes jump high", "cc": "żółć gęślą jaźń źdźbło"}
     rows = [(k, " ".join(np.random.default_rng(k).permutation(words[lang].split())), lang) for k, lang in enumerate(list(words) * 10)]

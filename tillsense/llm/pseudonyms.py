@@ -118,15 +118,20 @@ _DAYS = dt.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
 def _date(found: str, permute: Permutation) -> str | None:
     mark = found[4] if found[4] in "-/." else found[2]
-    order = f"%Y{mark}%m{mark}%d" if found[4] == mark else f"%d{mark}%m{mark}%Y"
-    try:
-        day = dt.datetime.strptime(found, order).date()
-    except ValueError:
+    for order in [f"%Y{mark}%m{mark}%d"] if found[4] == mark else [f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"]:
+        try:
+            day = dt.datetime.strptime(found, order).date()
+            break
+        except ValueError:
+            continue
+    else:
         return None
     place = day.toordinal() - _FIRST_DAY
     if not 0 <= place < _DAYS:
         return None
     new = dt.date.fromordinal(_FIRST_DAY + permute(place, _DAYS, "date"))
+    while order.startswith("%m") and new.day <= 12:  # would be read day first, as another date's pseudonym
+        new = dt.date.fromordinal(_FIRST_DAY + permute(new.toordinal() - _FIRST_DAY, _DAYS, "date"))
     return order.replace("%Y", f"{new.year}").replace("%m", f"{new.month:02d}").replace("%d", f"{new.day:02d}")
 
 
@@ -166,7 +171,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "mail": (r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _mail),
     "iban": (r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
     "address": (r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])", _address),
-    "date": (r"(?<![\w./-])(?:[0-9]{4}(?P<mark>[-/.])[0-9]{2}(?P=mark)[0-9]{2}|[0-9]{2}(?P<mark2>[-/.])[0-9]{2}(?P=mark2)[0-9]{4})(?![\w/-])", _date),
+    "date": (r"(?<![\w./-])(?:[0-9]{4}(?P<mark>[-/.])[0-9]{2}(?P=mark)[0-9]{2}|[0-9]{2}(?P<mark2>[-/.])[0-9]{2}(?P=mark2)[0-9]{4})(?=[Tt_][0-9]{2}|[Zz]?(?![\w/-]))", _date),
     "card": (r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?!\w)", _card),
     "phone": (r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)|(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,5}){2,5}(?!\w)|(?<![\w.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![\w-])", _phone),
 }
