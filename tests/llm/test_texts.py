@@ -168,3 +168,12 @@ def test_article_text_without_its_surroundings(outer):
         "Second long paragraph with bold words that go on and on for a while.",
     ]
     assert main_text("") == main_text("<p></p>") == ""
+
+
+@pytest.mark.parametrize("wrapper", ['div class="page has-sidebar"', "form", 'div id="header-search"'])
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_article_inside_a_doubtful_wrapper(wrapper, outer):
+    text = "Long text of the article with many words in it, and more of them follow here."
+    title = '<header class="entry-header"><h1>Title</h1></header>' if outer == "article" else "<h1>Title</h1>"
+    page = f"<body><{wrapper}><nav><a href=x>Menu</a></nav><{outer}>{title}<p>{text}</p><p>{text}</p></{outer}><div class=share>Share</div></{wrapper.split()[0]}></body>"
+    assert main_text(page).split("\n") == ["Title", text, text]

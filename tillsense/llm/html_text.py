@@ -4,8 +4,9 @@ A page is read as a stream of parser events and split into lines, one for
 each block of text. Lines with much text for their tags, smoothed over their
 neighbours, are content. The smallest element that holds nearly all of that
 content is the article; its lines are the main text, short ones included.
-Parts that are never article text, such as menus, forms and adverts, are left
-out by their element or by what their class, id or role calls them.
+Parts that are seldom article text, such as menus, forms and adverts, are left
+out by their element or by what their class, id or role calls them, unless the
+article or nearly all of the page's content turns out to be inside.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame
 from tillsense.llm.columns import with_columns
 
 #: Elements that never hold article text.
-SKIPPED = frozenset("head script style template noscript nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split())
+SKIPPED = frozenset("head script style template noscript button select textarea iframe object svg canvas audio video".split())
+#: Elements that hold article text only if they surround all of it.
+DOUBTFUL = frozenset("nav footer aside form dialog menu".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text; any other one starts a new line.
@@ -31,6 +34,8 @@ MARKED = re.compile(
     r"|footer|header|masthead|comments?|disqus|replies|share|sharing|social|related|recommended|widget|toolbar|login|search|contentinfo|complementary)(?![a-z])",
     re.IGNORECASE,
 )
+#: Marks that an article's own heading may have as well.
+HEADINGS = frozenset({"header", "masthead"})
 #: Share of the page's content that the article holds at least.
 MOST = 0.8
 
@@ -46,6 +51,7 @@ class _Lines(HTMLParser):
         self.tags = 0
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.doubtful: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -64,8 +70,14 @@ class _Lines(HTMLParser):
                 self.open.pop()
         if tag in VOID:
             return
-        skipped = self.open[-1][2] or tag in SKIPPED or tag == "header" and not any(x[1] in self.articles for x in self.open)
-        skipped = skipped or tag not in ("html", "body", "article", "main") and any(k in ("class", "id", "role") and v and MARKED.search(v) for k, v in attrs)
+        marks = {m.lower() for k, v in attrs if k in ("class", "id", "role") and v for m in MARKED.findall(v)} if tag not in ("html", "body", "article", "main") else set()
+        if tag == "header":
+            marks.add(tag)
+        if any(x[1] in self.articles for x in self.open):
+            marks -= HEADINGS
+        skipped = self.open[-1][2] or tag in SKIPPED or tag in INLINE and bool(marks)
+        if tag not in INLINE and (marks or tag in DOUBTFUL):
+            self.doubtful.add(self.elements)
         if tag not in INLINE or skipped:
             self.open.append((tag, self.elements, skipped))
             if tag in ("article", "main"):
@@ -101,22 +113,49 @@ def smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(values, kernel)[3:-3] / near
 
 
+def _content(lines: list[tuple[str, int, tuple[int, ...]]]) -> dict[int, float]:
+    """Length of the dense text in each element."""
+    length = np.array([len(text) for text, _, _ in lines], float)
+    density = smooth(length / np.maximum(1, [tags for _, tags, _ in lines]))
+    held: dict[int, float] = {}
+    for (_, _, path), weight in zip(lines, np.where(density >= density.std() * 0.5, length, 0), strict=True):
+        for element in path:
+            held[element] = held.get(element, 0) + weight
+    return held
+
+
+def _without_doubtful(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """Lines outside doubtful elements, and inside those around the article or nearly all content."""
+    doubtful = parser.doubtful
+    if not doubtful or not parser.lines:
+        return parser.lines
+    held = _content(parser.lines)
+    paths = {e: path[: path.index(e)] for _, _, path in parser.lines for e in parser.articles.intersection(path) if held[e] > 0}
+    if paths:
+        # an article outside all doubtful elements comes before any inside one
+        best = max(paths, key=lambda e: (doubtful.isdisjoint(paths[e]), held[e]))
+        around = set(paths[best]) | {best}
+    else:
+        around = {e for e, weight in held.items() if weight >= MOST * held[0]}
+    left_out, lines, tags = doubtful - around, [], 0
+    for text, own, path in parser.lines:
+        tags += own
+        if left_out.isdisjoint(path):
+            lines.append((text, tags, path))
+            tags = 0
+    return lines
+
+
 def main_text(html: str) -> str:
     """The article's blocks of text, one to a line; empty if there are none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_doubtful(parser)
     if not lines:
         return ""
-    length = np.array([len(text) for text, _, _ in lines], float)
-    density = smooth(length / np.maximum(1, [tags for _, tags, _ in lines]))
-    content = np.where(density >= density.std() * 0.5, length, 0)
-    held: dict[int, float] = {}
-    for (_, _, path), weight in zip(lines, content, strict=True):
-        for element in path:
-            held[element] = held.get(element, 0) + weight
+    held = _content(lines)
     inside = [e for e in parser.articles if held.get(e, 0) > 0]
     if inside:
         article = max(inside, key=lambda e: (held[e], e))
