@@ -113,8 +113,8 @@ def _in_common(length: int, size: int):
                 middle = (begin + at)[k]
                 found = _Hashes(data[offsets[a] : offsets[b]])(middle - least, middle - most + length)
                 key = mix(found + mix(anchor[k].view(np.uint64) + group.astype(np.uint64)))
-                columns = key.view(np.int64), whole[k], np.maximum(least, near[k]), np.minimum(most, far[k])
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "whole", "near", "far"])
+                keys = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(count)), pa.array(key.view(np.int64))).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (whole, near, far)), keys], names=["whole", "near", "far", "keys"])
 
     return hashed
 
@@ -129,8 +129,10 @@ def _shared_windows(texts: DataFrame, kinds: DataFrame, length: int) -> DataFram
     ranges = kinds
     for size in (TOGETHER, 1):
         places = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "whole", "at", "near", "far")).alias("places"))
-        hashed = texts.join(places, "doc_id").select("text", "places").mapInArrow(_in_common(length, size), "key long, whole long, near long, far long")
-        hashed = saved(hashed)
+        hashed = texts.join(places, "doc_id").select("text", "places").mapInArrow(_in_common(length, size), "whole long, near long, far long, keys array<long>")
+        hashed = saved(hashed).select("whole", "near", "far", F.posexplode("keys").alias("k", "key"))
+        least = F.expr(f"(near div {size} + k) * {size}")
+        hashed = hashed.select("key", "whole", F.greatest("near", least).alias("near"), F.least("far", least + size - 1).alias("far"))
         again = saved(hashed.groupBy("key").agg(F.count("*").alias("seen")).where("seen > 1").select("key"))
         found = hashed.join(sent_if_small(again), "key").groupBy("whole").agg(F.min("near").alias("near"), F.max("far").alias("far"))
         ranges = kinds.drop("near", "far").join(found, "whole")
