@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsense.llm import language_id
+from tillsense.llm import language_id, quality
 from tillsense.llm.decontamination import with_benchmark_hits
 from tillsense.llm.html_text import with_main_text
 from tillsense.llm.ngram_join import near_duplicates
@@ -110,3 +110,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return docs.select(
         "doc_id", "n_bytes", taken.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by a model of the labelled ones; a fifth of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = quality.train(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return quality.with_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
