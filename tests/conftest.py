@@ -19,7 +19,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-RAW_TABLES = ("order_feed", "landing_files", "order_messages")
+RAW_TABLES = ("order_feed", "landing_files", "order_messages", "sensor_log")
 
 
 def data_dir(name: str) -> str:

@@ -2,9 +2,9 @@
 
 Each ``sql/<name>.sql`` file states one report in plain SQL over the raw
 tables registered as views under their names (``order_feed``,
-``landing_files``). It is run by a second engine (DuckDB) in the tests and
+``landing_files``, ``sensor_log``). It is run by a second engine (DuckDB) in the tests and
 compared with the Spark job's rows. Shared definitions -- ``silver``, the
-daily ``trend`` rows and the ``monthly`` sales -- are prepended as CTEs.
+daily ``trend`` rows the ``monthly`` sales, the ``delivered`` versions -- are prepended as CTEs.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ SHARED = {
     "silver": ("silver", ()),
     "trend": ("anomaly_trend_rows", ("silver",)),
     "monthly": ("monthly_sales", ("silver",)),
+    "delivered": ("delivered", ()),
 }
-_USES = re.compile(r"\b(?:FROM|JOIN)\s+(silver|trend|monthly)\b", re.IGNORECASE)
+_USES = re.compile(r"\b(?:FROM|JOIN)\s+(silver|trend|monthly|delivered)\b", re.IGNORECASE)
 
 
 def _text(file: str) -> str:

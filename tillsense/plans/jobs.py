@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsense.config import shared_dir, unique_name, use_utc
 from tillsense.config import ensure_checkpoint_dir
-from tillsense.operators import analytics, audits, kpis, models, monitoring, ranking, sampling, sequences, series, sketches
+from tillsense.operators import analytics, audits, episodes, history, kpis, models, monitoring, ranking, readings, sampling, sequences, series, sketches
 from tillsense.operators.cleaning import clean_orders
 from tillsense.operators.dedup import dedup_orders as keep_one_per_order
 from tillsense.plans.refresh import (
@@ -390,3 +390,27 @@ def sensor_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusualness score of every order against its store's usual orders."""
     return monitoring.order_outlier_scores(silver(spark, tables_dir))
+
+
+# -- orders over time, and the sensors around them ------------------------------
+
+
+def order_room_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order beside its store's latest room sensor reading of the last day."""
+    return readings.order_room_readings(silver(spark, tables_dir), read_raw(spark, tables_dir, "sensor_log"))
+
+
+def device_failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device failures joined into episodes, with the store's sales on the day before and after."""
+    ensure_checkpoint_dir(spark)
+    return episodes.device_failure_episodes(silver(spark, tables_dir))
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of each order and when it was current."""
+    return history.order_version_history(bronze(spark, tables_dir), listing(spark, tables_dir))
+
+
+def monthly_sales_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per region as they stood at each month end."""
+    return history.monthly_sales_revisions(bronze(spark, tables_dir), listing(spark, tables_dir))
