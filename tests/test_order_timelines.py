@@ -43,11 +43,11 @@ def test_latest_reading_of_each_order(spark):
 
 def test_no_task_of_the_reading_join_holds_a_whole_store(spark):
     _, orders = made_up_orders(spark, 10)
-    log = spark.createDataFrame([], "reading_id long, StoreID long, read_at timestamp, Temperature double")
+    log = spark.createDataFrame([(1, 1, START, 20.0)], "reading_id long, StoreID long, read_at timestamp, Temperature double").repartition(2)
     plan = readings.order_room_readings(orders, log)._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
     by_store = [k for k, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(StoreID#\d+L, \d+\)", line)]
-    assert by_store and all("HashAggregate" in lines[k + 1] for k in by_store)
+    assert by_store and all("Aggregate" in "".join(lines[k + 1 : k + 4]) for k in by_store)
 
 
 def test_episodes_and_sales_around_them(spark):

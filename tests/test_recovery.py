@@ -7,16 +7,19 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillsense.config import unique_name
+from tillsense.operators import kpis
+from tillsense.operators.cleaning import clean_orders
 from tillsense.plans import incremental, jobs
 from tillsense.plans.refresh import run_lakehouse
 from tillsense.sources.landing import read_drops
 from tillsense.sources.tables import Lakehouse
 from tillsense.streaming.messages import broker_messages, decode
-from tillsense.streaming.sinks import append_batch, fold_deltas, in_partitions, summed_deltas, upsert_partitions
+from tillsense.streaming.sinks import append_batch, finish_replacement, fold_deltas, in_partitions, summed_deltas, upsert_partitions
 
 FULL = "OrderID,OrderTime,Region,StoreID,SalesAmount,Quantity,Temperature,AnomalyFlag,AnomalyType,Channel,Notes"
 OLD = FULL.replace("Channel,", "")
@@ -139,3 +142,63 @@ def test_loose_json_bodies_are_malformed(spark):
     decoded = decode(broker_messages(records.withColumn("timestamp", F.current_timestamp())))
     assert [r.lane for r in decoded.where("well_formed").collect()] == [0]
     assert [r.body for r in decoded.where("well_formed").collect()] == [good]
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+def stop_at(monkeypatch, step):
+    """Let the job die before its ``step``-th write of Parquet files, or right after the old files of that write are gone."""
+    write, done = DataFrameWriter.parquet, [0]
+
+    def parquet(self, path, *args, **options):
+        done[0] += 1
+        if done[0] == step:
+            if os.path.isdir(path):
+                os.rename(path, path + "_lost")
+            raise Stopped
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+def test_a_merge_stopped_between_delete_and_rename_loses_no_row(spark, folder, monkeypatch):
+    path = folder + "/t"
+    rows = spark.range(100).withColumns({"p": F.col("id") % 2, "v": F.lit(1)})
+    upsert_partitions(rows, path, ["id"], "p")
+    with monkeypatch.context() as patch:
+        stop_at(patch, 2)
+        with pytest.raises(Stopped):
+            upsert_partitions(spark.range(40, 60).withColumns({"p": F.lit(1).cast("bigint"), "v": F.lit(2)}).where("id % 2 = 1"), path, ["id"], "p")
+    finish_replacement(spark, path, "p")
+    found = {r.id: r.v for r in spark.read.parquet(path).where("p = 1").collect()}
+    assert found == {k: 2 if 40 <= k < 60 else 1 for k in range(1, 100, 2)}
+
+
+def test_refresh_stopped_at_any_write_ends_in_a_full_recompute(spark, folder, monkeypatch):
+    # made-up drops: order 1 moves to another region, month and store, order 2 repeats
+    columns = "OrderID long, OrderTime string, Region string, StoreID long, SalesAmount double, Quantity int, Temperature double, AnomalyFlag int, AnomalyType string, Channel string, Notes string, source_file string"
+    first = [(1, "2024-05-02", "North", 1, 5.0, 1, 20.0, 0, None, None, None, "a"), (2, "2024-05-03", "South", 2, 7.0, 1, 20.0, 1, None, None, None, "a")]
+    second = [(1, "2024-04-30", "West", 3, 6.0, 2, 40.0, 1, None, None, None, "b"), (2, "2024-05-03", "South", 2, 7.0, 1, 20.0, 1, None, None, None, "b")]
+    one, two = (spark.createDataFrame(rows, columns) for rows in (first, second))
+    silver = clean_orders(one.unionByName(two))
+    expected = {"monthly_sales": kpis.monthly_sales(silver).collect(), "anomaly_trend": kpis.anomaly_trend(silver).collect()}
+    for step in range(1, 9):
+        root = f"{folder}/{step}"
+        incremental.refresh_after_drops(one, root)
+        with monkeypatch.context() as patch:
+            stop_at(patch, step)
+            try:
+                incremental.refresh_after_drops(two, root)
+                stopped = False
+            except Stopped:
+                stopped = True
+        if not stopped:
+            break
+        if step == 1:  # the drop's own file is written first and has no earlier rows
+            os.rename(f"{root}/bronze_lost", f"{root}/bronze")
+        incremental.refresh_after_drops(two, root)
+        for name, rows in expected.items():
+            assert sorted(map(str, incremental.read_gold(spark, root, name).collect())) == sorted(map(str, rows)), (step, name)
+    assert step == 8
