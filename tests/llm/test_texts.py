@@ -15,7 +15,7 @@ from tillsense.llm.decontamination import nearest, with_benchmark_hits
 from tillsense.llm.graphs import saved
 from tillsense.llm.html_text import main_text
 from tillsense.llm.packing import best_fit, pack, pack_texts, token_pieces
-from tillsense.llm.pseudonyms import Permutation, luhn_digit, pseudonymise
+from tillsense.llm.pseudonyms import Permutation, luhn_digit, pseudonymise, with_pseudonyms
 from tillsense.llm.repeats import without_repeats
 
 
@@ -143,9 +143,8 @@ def test_token_pieces_equal_direct_encoding(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["", None, "a.b 's don't it's x's. '' ''s <|endoftext|> 12.5%", "é. É… ≠ a≠b 日本語 text。 x\x1cz", "one two " * 3000]
+    texts = ["", None, "a.b 's don't it's x's. '' ''s <|endoftext|> 12.5%", "é. É… ≠ a≠b 日本語 text。 x\x1cz", "one two " * 3000, "a <|endoftext|> b", "x<|endoftext|><|endoftext|>", "no <|end", "oftext|>"]
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = pack(token_pieces(docs, path)).collect()
     for i, text in enumerate(texts):
@@ -177,3 +176,52 @@ def test_article_inside_a_doubtful_wrapper(wrapper, outer):
     title = '<header class="entry-header"><h1>Title</h1></header>' if outer == "article" else "<h1>Title</h1>"
     page = f"<body><{wrapper}><nav><a href=x>Menu</a></nav><{outer}>{title}<p>{text}</p><p>{text}</p></{outer}><div class=share>Share</div></{wrapper.split()[0]}></body>"
     assert main_text(page).split("\n") == ["Title", text, text]
+
+
+def test_parts_of_an_article_survive_any_name():
+    long = "Long text of the article with many words in it, and more of them follow here."
+    page = f"""<article><p>read <a class="related">this guide</a> before, {long}</p><div class="related-work"><p>{long}</p></div>
+    <section id="comments-on-method"><p>{long}</p></section><div class="related-posts">Other posts</div><div class="comments"><p>First! {long}</p></div></article>"""
+    assert main_text(page).split("\n") == [f"read this guide before, {long}", long, long]
+
+
+def test_density_decides_where_no_element_names_the_article():
+    long = "Long text of the page with many words in it, and more of them follow here."
+    links = "".join(f"<li><a href=x>Link {k}</a></li>" for k in range(30))
+    assert main_text(f"<body><div><ul>{links}</ul></div><div><p>{long}</p><p>{long}</p><p>{long}</p></div></body>").split("\n") == [long] * 3
+
+
+def test_nested_pages_take_time_in_proportion():
+    page = "<article>" + "<div>word " * 50_000
+    assert main_text(page).count("word") == 50_000
+
+
+def test_phone_numbers_keep_apart():
+    # all numbers are made up for this test
+    permute = Permutation(b"key")
+    new = {pseudonymise(f"+1 {k:04d}000", permute)[0] for k in range(3000)}
+    assert len(new) == 3000
+    assert sum(x[3] == "0" for x in new) == 1000
+
+
+def test_values_in_other_forms_are_replaced():
+    # all values are made up for this test
+    permute = Permutation(b"key")
+    for text in ("id 123-45-6789.", "born 1/2/1985", "call 555 010 9999", "Tel. 0171 5550123", 'password: "correcthorse"', "pwd=correcthorse"):
+        new, counts = pseudonymise(text, permute)
+        assert sum(counts.values()) == 1 and new != text and re.sub(r"\w", "", new) == re.sub(r"\w", "", text), text
+    for text in ("version 1.2.3.4", "password: required here", "id 000-12-3456", "in 100 200 3000 4000 rows"):
+        assert pseudonymise(text, permute) == (text, {}), text
+
+
+def test_many_values_take_time_in_proportion():
+    dates = " ".join(f"{1 + k % 28:02d}.03.{1900 + k % 200}" for k in range(40_000))
+    assert pseudonymise(dates, Permutation(b"key"))[1] == {"date": 40_000}
+
+
+def test_pseudonyms_replace_an_older_column_of_counts(spark):
+    docs = spark.createDataFrame([(1, "mail ann@example.com", "old"), (2, None, None)], "doc_id long, text string, REPLACED string")
+    out = with_pseudonyms(docs, b"key")
+    assert out.columns == ["doc_id", "text", "replaced"]
+    assert {r.doc_id: r.replaced for r in out.collect()} == {1: {"mail": 1}, 2: {}}
+    assert with_pseudonyms(docs.limit(0), b"key").count() == 0

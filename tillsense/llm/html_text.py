@@ -12,6 +12,7 @@ article or nearly all of the page's content turns out to be inside.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,59 +31,71 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in a class, id or role that mark what isn't article text.
 MARKED = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|footer|header|masthead|comments?|disqus|replies|share|sharing|social|related|recommended|widget|toolbar|login|search|contentinfo|complementary)(?![a-z])",
-    re.IGNORECASE,
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
+    r"|footer|header|masthead|comments?|disqus|replies|share|sharing|social|related|recommended|widget|toolbar|login|search|contentinfo|complementary"
 )
-#: Marks that an article's own heading may have as well.
-HEADINGS = frozenset({"header", "masthead"})
+#: Words that may stand beside a marking one. With any other word, as in related-work, the name says something else.
+NEUTRAL = re.compile(r"[0-9]*|the|main|site|page|post|article|user|reader|top|bottom|left|right|side|box|bar|area|section|block|list|items?|links?|posts|articles|buttons?|form|content|inner|outer|wrap|wrapper|container|slot|unit|text|policy|thread")
 #: Share of the page's content that the article holds at least.
 MOST = 0.8
 
 
+def is_marked(name: str) -> bool:
+    """Whether one class, id or role names a part that isn't article text."""
+    words = re.findall(r"[a-z]+|[0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+    marks = [w for w in words if MARKED.fullmatch(w)]
+    return bool(marks) and all(w in marks or NEUTRAL.fullmatch(w) for w in words)
+
+
 class _Lines(HTMLParser):
-    """Lines of text with their tags and the path of elements around them."""
+    """Lines of text with their tags and the element around each; elements are numbered in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self.elements = 1
+        self.names: Counter[str] = Counter()
+        self.parents = [0]
         self.text: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.articles: set[int] = set()
         self.doubtful: set[int] = set()
+        self.headers: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(x[1] for x in self.open)))
+            self.lines.append((text, self.tags, self.open[-1][1]))
             self.tags = 0
         self.text = []
 
+    def close_last(self) -> str:
+        name = self.open.pop()[0]
+        self.names[name] -= 1
+        return name
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
-        if tag not in INLINE:
-            self.end_line()
-            if self.open[-1][0] == "p" or tag == self.open[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                self.open.pop()
+        if tag in INLINE:
+            return
+        self.end_line()
+        if self.open[-1][0] == "p" or tag == self.open[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+            self.close_last()
         if tag in VOID:
             return
-        marks = {m.lower() for k, v in attrs if k in ("class", "id", "role") and v for m in MARKED.findall(v)} if tag not in ("html", "body", "article", "main") else set()
+        element, (_, parent, skipped) = len(self.parents), self.open[-1]
+        named = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+        if tag in DOUBTFUL or tag == "header" or tag not in ("html", "body", "article", "main") and any(map(is_marked, named)):
+            self.doubtful.add(element)
         if tag == "header":
-            marks.add(tag)
-        if any(x[1] in self.articles for x in self.open):
-            marks -= HEADINGS
-        skipped = self.open[-1][2] or tag in SKIPPED or tag in INLINE and bool(marks)
-        if tag not in INLINE and (marks or tag in DOUBTFUL):
-            self.doubtful.add(self.elements)
-        if tag not in INLINE or skipped:
-            self.open.append((tag, self.elements, skipped))
-            if tag in ("article", "main"):
-                self.articles.add(self.elements)
-            self.elements += 1
+            self.headers.add(element)
+        if tag in ("article", "main"):
+            self.articles.add(element)
+        self.parents.append(parent)
+        self.open.append((tag, element, skipped or tag in SKIPPED))
+        self.names[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -93,12 +106,8 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
-            if self.open[k][0] not in INLINE and tag in INLINE:
-                break
+            while self.names[tag] and self.close_last() != tag:
+                pass
 
     def handle_data(self, data):
         if not self.open[-1][2]:
@@ -113,35 +122,57 @@ def smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(values, kernel)[3:-3] / near
 
 
-def _content(lines: list[tuple[str, int, tuple[int, ...]]]) -> dict[int, float]:
+def _content(lines: list[tuple[str, int, int]], parents: list[int]) -> list[float]:
     """Length of the dense text in each element."""
     length = np.array([len(text) for text, _, _ in lines], float)
     density = smooth(length / np.maximum(1, [tags for _, tags, _ in lines]))
-    held: dict[int, float] = {}
-    for (_, _, path), weight in zip(lines, np.where(density >= density.std() * 0.5, length, 0), strict=True):
-        for element in path:
-            held[element] = held.get(element, 0) + weight
+    held = [0.0] * len(parents)
+    for (_, _, element), weight in zip(lines, np.where(density >= density.std() * 0.5, length, 0).tolist(), strict=True):
+        held[element] += weight
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
     return held
 
 
-def _without_doubtful(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+def _within(some: set[int], parents: list[int]) -> list[bool]:
+    """For each element, whether it is one of ``some`` or lies in one."""
+    inside = [0 in some]
+    for element in range(1, len(parents)):
+        inside.append(element in some or inside[parents[element]])
+    return inside
+
+
+def _around(element: int, parents: list[int]) -> set[int]:
+    """The element and all that hold it."""
+    found = {element}
+    while element:
+        element = parents[element]
+        found.add(element)
+    return found
+
+
+def _without_doubtful(parser: _Lines) -> list[tuple[str, int, int]]:
     """Lines outside doubtful elements, and inside those around the article or nearly all content."""
-    doubtful = parser.doubtful
+    parents, doubtful = parser.parents, parser.doubtful
     if not doubtful or not parser.lines:
         return parser.lines
-    held = _content(parser.lines)
-    paths = {e: path[: path.index(e)] for _, _, path in parser.lines for e in parser.articles.intersection(path) if held[e] > 0}
-    if paths:
+    held = _content(parser.lines, parents)
+    articles = [e for e in parser.articles if held[e] > 0]
+    if articles:
         # an article outside all doubtful elements comes before any inside one
-        best = max(paths, key=lambda e: (doubtful.isdisjoint(paths[e]), held[e]))
-        around = set(paths[best]) | {best}
+        left_out = _within(doubtful, parents)
+        best = max(articles, key=lambda e: (not left_out[parents[e]], held[e], -e))
+        around = _around(best, parents)
+        titles = _within({best}, parents)
+        # an article's own header holds its title
+        doubtful = {e for e in doubtful if not (titles[e] and e in parser.headers)}
     else:
-        around = {e for e, weight in held.items() if weight >= MOST * held[0]}
-    left_out, lines, tags = doubtful - around, [], 0
-    for text, own, path in parser.lines:
+        around = {e for e, weight in enumerate(held) if weight >= MOST * held[0]}
+    left_out, lines, tags = _within(doubtful - around, parents), [], 0
+    for text, own, element in parser.lines:
         tags += own
-        if left_out.isdisjoint(path):
-            lines.append((text, tags, path))
+        if not left_out[element]:
+            lines.append((text, tags, element))
             tags = 0
     return lines
 
@@ -155,13 +186,14 @@ def main_text(html: str) -> str:
     lines = _without_doubtful(parser)
     if not lines:
         return ""
-    held = _content(lines)
-    inside = [e for e in parser.articles if held.get(e, 0) > 0]
-    if inside:
-        article = max(inside, key=lambda e: (held[e], e))
+    held = _content(lines, parser.parents)
+    found = [e for e in parser.articles if held[e] > 0]
+    if found:
+        article = max(found, key=lambda e: (held[e], e))
     else:
-        article = max(e for e, weight in held.items() if weight >= MOST * held[0])
-    return "\n".join(text for text, _, path in lines if article in path)
+        article = max(e for e, weight in enumerate(held) if weight >= MOST * held[0])
+    inside = _within({article}, parser.parents)
+    return "\n".join(text for text, _, element in lines if inside[element])
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ tasks hardly matters for the number of sequences.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -52,6 +54,17 @@ def _shared_tokenizer(settings: str) -> WordTokenizer:
     return WordTokenizer(settings)
 
 
+def _rows_with(name: bytes, text: bytes, offsets: np.ndarray) -> Iterator[int]:
+    """Rows of a buffer that hold ``name``."""
+    at = text.find(name)
+    while at >= 0:
+        row = int(np.searchsorted(offsets, at, "right")) - 1
+        inside = at + len(name) <= offsets[row + 1]
+        if inside:
+            yield row
+        at = text.find(name, int(offsets[row + 1]) if inside else at + 1)
+
+
 class WordTokenizer:
     """Token ids of texts for tokenizers that drop white space.
 
@@ -65,7 +78,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(settings)
+        # names of special tokens are cut like other text here; texts that hold one are encoded whole
         self.tokenizer.encode_special_tokens = True
+        self.special = [t["content"].encode() for t in json.loads(settings).get("added_tokens") or []]
         self.forget()
 
     def forget(self) -> None:
@@ -98,6 +113,21 @@ class WordTokenizer:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a buffer, each text's followed by ``end``, and their offsets."""
+        ids, places = self._by_words(data, offsets, end)
+        text = data.tobytes()
+        rows = sorted({k for name in self.special for k in _rows_with(name, text, offsets)})
+        if not rows:
+            return ids, places
+        parts = np.split(ids, places[1:-1])
+        self.tokenizer.encode_special_tokens = False
+        for k in rows:
+            whole = self.tokenizer.encode(text[offsets[k] : offsets[k + 1]].decode(), add_special_tokens=False).ids
+            parts[k] = np.array([*whole, end], np.int32)
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+    def _by_words(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without special tokens."""
         letter, mark = _WORDLIKE[data], _MARK[data]
         cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
         data, offsets = np.insert(data, cuts, 32), offsets + np.searchsorted(cuts, offsets, "left")

@@ -1,6 +1,6 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card numbers, bank accounts, phone numbers, network addresses, dates, mail
+Card numbers, bank accounts, insurance and phone numbers, network addresses, dates, mail
 addresses and access keys are found by pattern and checked: a card number
 must have a valid check digit, a date must exist. Each kind's valid values
 are numbered from 0, and a keyed permutation (a Feistel network over that
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from bisect import bisect
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -90,7 +91,7 @@ def _iban(found: str, permute: Permutation) -> str | None:
 
 
 def _phone(found: str, permute: Permutation) -> str | None:
-    """All digits but the country code change; a first digit other than 0 stays so."""
+    """All digits but the country code change; numbers that start with 0 stay among themselves."""
     digits = re.sub(r"[^0-9]", "", found)
     lead = len(re.match(r"\+?([0-9]*)", found)[1]) if found[0] == "+" else 0
     lead = min(lead, 3) if lead < len(digits) else 2
@@ -98,11 +99,26 @@ def _phone(found: str, permute: Permutation) -> str | None:
     if not 7 <= len(digits) <= 15 or len(body) < 4:
         return None
     new = permute(int(body), 10 ** len(body), f"phone{digits[:lead]}")
-    while body[0] != "0" and new < 10 ** (len(body) - 1):
+    while (body[0] == "0") != (new < 10 ** (len(body) - 1)):
         new = permute(new, 10 ** len(body), f"phone{digits[:lead]}")
     return _refill(found, digits[:lead] + str(new).zfill(len(body)))
 
 
+def _insurance(found: str, permute: Permutation) -> str | None:
+    """Insurance numbers of three, two and four digits; no group may be all zeros."""
+
+    def valid(digits: str) -> bool:
+        return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+    digits = found.replace("-", "")
+    if not valid(digits):
+        return None
+    digits = _digits(permute, digits, "insurance")
+    while not valid(digits):
+        digits = _digits(permute, digits, "insurance")
+    return _refill(found, digits)
+
+
 def _address(found: str, permute: Permutation) -> str | None:
     parts = [int(x) for x in found.split(".")]
     if max(parts) > 255:
@@ -117,8 +133,9 @@ _DAYS = dt.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
 
 def _date(found: str, permute: Permutation) -> str | None:
-    mark = found[4] if found[4] in "-/." else found[2]
-    for order in [f"%Y{mark}%m{mark}%d"] if found[4] == mark else [f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"]:
+    year_first = found[4] in "-/."
+    mark = found[4] if year_first else re.search(r"[^0-9]", found)[0]
+    for order in [f"%Y{mark}%m{mark}%d"] if year_first else [f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"]:
         try:
             day = dt.datetime.strptime(found, order).date()
             break
@@ -132,7 +149,8 @@ def _date(found: str, permute: Permutation) -> str | None:
     new = dt.date.fromordinal(_FIRST_DAY + permute(place, _DAYS, "date"))
     while order.startswith("%m") and new.day <= 12:  # would be read day first, as another date's pseudonym
         new = dt.date.fromordinal(_FIRST_DAY + permute(new.toordinal() - _FIRST_DAY, _DAYS, "date"))
-    return order.replace("%Y", f"{new.year}").replace("%m", f"{new.month:02d}").replace("%d", f"{new.day:02d}")
+    width = 2 if year_first or len(found) == 10 else 1
+    return order.replace("%Y", f"{new.year}").replace("%m", f"{new.month:0{width}d}").replace("%d", f"{new.day:0{width}d}")
 
 
 def _characters(found: str, permute: Permutation, kind: str) -> str:
@@ -157,6 +175,10 @@ def _mail(found: str, permute: Permutation) -> str:
     return f"{_characters(host, permute, 'mail')}.{ending}"
 
 
+def _phrase(found: str, permute: Permutation) -> str:
+    return _characters(found, permute, "secret")
+
+
 def _secret(found: str, permute: Permutation) -> str | None:
     if not re.search(r"[0-9]", found):
         return None
@@ -168,17 +190,19 @@ def _secret(found: str, permute: Permutation) -> str | None:
 #: Each kind's pattern and what gives its pseudonym, or None for a value that isn't valid. Earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "secret": (r"(?i:token|key|secret|password|passwd|pwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<secret_value>[A-Za-z0-9_+/.\-]{8,})", _secret),
+    "password": (r"(?i:password|passwd|pwd)(?:[\"']?\s?[=:]\s?[\"']|=)(?P<password_value>[A-Za-z_+/.\-]{8,})", _phrase),
     "mail": (r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _mail),
     "iban": (r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
-    "address": (r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])", _address),
-    "date": (r"(?<![\w./-])(?:[0-9]{4}(?P<mark>[-/.])[0-9]{2}(?P=mark)[0-9]{2}|[0-9]{2}(?P<mark2>[-/.])[0-9]{2}(?P=mark2)[0-9]{4})(?=[Tt_][0-9]{2}|[Zz]?(?![\w/-]))", _date),
+    "insurance": (r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _insurance),
+    "address": (r"(?<![\w.])(?<![Vv]ersion )(?<![Rr]elease )(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])", _address),
+    "date": (r"(?<![\w./-])(?:[0-9]{4}(?P<mark>[-/.])[0-9]{2}(?P=mark)[0-9]{2}|[0-9]{1,2}(?P<mark2>[-/.])[0-9]{1,2}(?P=mark2)[0-9]{4})(?=[Tt_][0-9]{2}|[Zz]?(?![\w/-]))", _date),
     "card": (r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?!\w)", _card),
-    "phone": (r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)|(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,5}){2,5}(?!\w)|(?<![\w.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![\w-])", _phone),
+    "phone": (r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)|(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,5}){2,5}(?!\w)|(?<![\w.-])[0-9]{3}(?P<gap>[ .-])[0-9]{3}(?P=gap)[0-9]{4}(?![\w-]| [0-9])|(?<![\w.-])(?<![0-9] )0[1-9][0-9]{1,3}[ /-][0-9]{5,8}(?![\w-]| [0-9])", _phone),
 }
 #: Characters of which a value of these kinds needs one.
-MARKS = {"secret": "=:", "mail": "@", "address": ".", "phone": "(+-."}
-#: Text without a digit or an @ holds no value of any kind.
-_HINT = re.compile(r"[0-9]")
+MARKS = {"secret": "=:", "password": "=:", "insurance": "-", "mail": "@", "address": ".", "phone": "(+-. /"}
+#: Text without any of these holds no value of any kind.
+_HINT = re.compile(r"[0-9@=:]")
 
 
 @lru_cache(maxsize=1)
@@ -189,23 +213,24 @@ def _patterns() -> list[tuple[str, re.Pattern]]:
 def pseudonymise(text: str, permute: Permutation) -> tuple[str, dict[str, int]]:
     """``text`` with its personal data replaced, and how many values of each kind were."""
     counts: dict[str, int] = {}
-    if not _HINT.search(text) and "@" not in text:
+    if not _HINT.search(text):
         return text, counts
-    taken: list[tuple[int, int, str]] = []
+    taken: list[tuple[int, int, str]] = []  # in text order, so only the neighbours of a place can overlap it
     for kind, pattern in _patterns():
         if not any(mark in text for mark in MARKS.get(kind, ("",))):
             continue
         for m in pattern.finditer(text):
-            group = "secret_value" if kind == "secret" else 0
+            group = f"{kind}_value" if kind in ("secret", "password") else 0
             a, b = m.span(group)
-            if any(a < y and x < b for x, y, _ in taken):
+            k = bisect(taken, (a, b))
+            if k and taken[k - 1][1] > a or k < len(taken) and taken[k][0] < b:
                 continue
             new = KINDS[kind][1](m[group], permute)
             if new is not None:
-                taken.append((a, b, new))
+                taken.insert(k, (a, b, new))
                 counts[kind] = counts.get(kind, 0) + 1
     out, at = [], 0
-    for a, b, new in sorted(taken):
+    for a, b, new in taken:
         out += text[at:a], new
         at = b
     return "".join(out) + text[at:], counts
@@ -227,4 +252,4 @@ def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
             counts.append(list(found.items()))
         return [pa.array(texts, pa.string()), pa.array(counts, pa.map_(pa.string(), pa.int32()))]
 
-    return with_columns(docs, "text string, replaced map<string, int>", replace).select(*docs.columns, "replaced")
+    return with_columns(docs, "text string, replaced map<string, int>", replace).select(*[c for c in docs.columns if c.lower() != "replaced"], "replaced")
