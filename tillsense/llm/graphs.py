@@ -29,6 +29,17 @@ def sent_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL else df
 
 
+def sampled(df: DataFrame, most: int, total: int, key: str, seed: int = 0) -> DataFrame:
+    """Up to ``most`` of the ``total`` rows of ``df``, chosen by a hash of ``key``.
+
+    Tasks drop nearly all other rows first, so what they send on doesn't grow with ``df``.
+    """
+    mixed = F.xxhash64(key, F.lit(seed))
+    if total > 2 * most:
+        df = df.where(F.pmod(mixed, F.lit(1 << 32)) < int(1.1 * most / total * (1 << 32)))
+    return df.orderBy(mixed, key).limit(most)
+
+
 def _contract(edges: DataFrame, large: bool) -> DataFrame:
     """One star step: neighbours of each node move to its smallest neighbour.
 

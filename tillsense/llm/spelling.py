@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsense.llm.graphs import saved
+from tillsense.llm.graphs import sampled, saved
 
 #: Runs of these letters are words.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -172,7 +172,7 @@ def _neighbours(counts: DataFrame) -> DataFrame:
     """Number of near words and the commonest of them, for each word that has any."""
     sizes = {r["size"]: r["count"] for r in counts.groupBy(F.length("word").alias("size")).count().collect()}
     sample: dict[int, list[str]] = {}
-    for r in counts.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).collect():
+    for r in sampled(counts.select("word"), SAMPLE, sum(sizes.values()), "word").collect():
         sample.setdefault(len(r["word"]), []).append(r["word"])
     trees = {}
     for size, total in sizes.items():
