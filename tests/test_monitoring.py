@@ -38,6 +38,19 @@ def test_level_shift_is_found_once(spark):
     assert found[0].shift == pytest.approx(6.0, abs=0.5)
 
 
+def test_drift_onset_is_found(spark):
+    # made-up readings that rise by a tenth of a degree a day from day 100 on
+    rng, start = random.Random(5), dt.datetime(2024, 1, 1, 12)
+    rows = [
+        (d * 10 + k, start + dt.timedelta(days=d, minutes=k), "N", 7, 10.0, 1, 20.0 + 0.1 * max(d - 100, 0) + rng.uniform(-1, 1), 0, "None", 0)
+        for d in range(200)
+        for k in range(9)
+    ]
+    found = monitoring.sensor_changepoints(orders(spark, rows)).collect()
+    assert [r.kind for r in found] == ["drift"]
+    assert abs((found[0].Day - dt.date(2024, 4, 10)).days) <= 5 and found[0].slope == pytest.approx(0.1, abs=0.01)
+
+
 def test_steady_sensor_has_no_change(spark):
     rng = random.Random(2)
     start = dt.datetime(2024, 1, 1, 12)

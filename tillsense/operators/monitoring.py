@@ -1,8 +1,7 @@
 """Sensor and order monitoring: level shifts in readings, unusual orders.
 
-Both work from per-store aggregates. Level shifts compare day windows of a
-store's daily means (a window partition holds one row per day of the store's
-span). Outlier scores use per-store medians and median absolute deviations
+Both work from per-store aggregates. Level shifts and drifts are found in a
+store's daily means, one row per day of its span. Outlier scores use per-store medians and median absolute deviations
 from mergeable quantile sketches, joined back to the orders; adaptive
 execution broadcasts that per-store table when it is small and otherwise
 splits a hot store across tasks.
@@ -10,16 +9,25 @@ splits a hot store across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsense.functions.flags import plausible_reading
 from tillsense.functions.times import calendar_day
+from tillsense.operators.sensor_levels import segments
 
-# Days on each side of a candidate change, and the shift that counts.
-SHIFT_WINDOW_DAYS = 14
-MIN_SHIFT_DEGREES = 2.0
-MIN_SHIFT_SCORE = 4.0
+# What a further segment must save, in squares of a store's day-to-day noise.
+CHANGE_PENALTY = 25.0
+# Days whose median stands for the middle one, so that single odd days are no change.
+SMOOTHED_DAYS = 7
+# A jump of at least this many units of noise is a shift; a smaller one begins a drift.
+MIN_SHIFT_SCORE = 2.0
+# Median step between neighbouring days with normal noise of size 1, and the least noise assumed in degrees.
+MEDIAN_STEP = 0.954
+MIN_NOISE = 0.05
 
 
 def daily_means(silver: DataFrame) -> DataFrame:
@@ -31,47 +39,35 @@ def daily_means(silver: DataFrame) -> DataFrame:
     )
 
 
-def sensor_changepoints(
-    silver: DataFrame,
-    window_days: int = SHIFT_WINDOW_DAYS,
-    min_shift: float = MIN_SHIFT_DEGREES,
-    min_score: float = MIN_SHIFT_SCORE,
-) -> DataFrame:
-    """Days on which a store's daily mean reading shifts level.
-
-    For each day, the mean of the ``window_days`` days before it is compared
-    with the mean of that day and the ones after it; the score is the shift
-    over the pooled spread of daily means on both sides. A day is reported
-    when the shift is at least ``min_shift`` degrees, the score at least
-    ``min_score``, both sides have at least half a window of days, and no day
-    within a window on either side scores higher (one report per change).
+def sensor_changepoints(silver: DataFrame, penalty: float = CHANGE_PENALTY) -> DataFrame:
+    """Days on which a store's daily mean reading jumps to another level or begins to drift.
+
+    The days of a store are cut into segments with a line each; each further
+    segment must lower the squared error by ``penalty`` times the store's own
+    day-to-day noise. Every segment but the first gives one row: the level
+    before and after its first day, their difference (``shift``), that
+    difference in units of noise (``score``), the new slope in degrees a day,
+    and ``kind``: ``shift`` for a jump, else ``drift``. A task holds one row for
+    each day of a store.
     """
-    days = daily_means(silver).withColumn("d", F.datediff("Day", F.lit("1970-01-01").cast("date")))
-    by_day = Window.partitionBy("StoreID").orderBy("d")
-    before = by_day.rangeBetween(-window_days, -1)
-    after = by_day.rangeBetween(0, window_days - 1)
-    scored = days.select(
-        "StoreID",
-        "Day",
-        "d",
-        F.avg("mean").over(before).alias("before_mean"),
-        F.avg("mean").over(after).alias("after_mean"),
-        F.count(F.lit(1)).over(before).alias("before_days"),
-        F.count(F.lit(1)).over(after).alias("after_days"),
-        F.stddev_samp("mean").over(before).alias("before_sd"),
-        F.stddev_samp("mean").over(after).alias("after_sd"),
-    )
-    spread = F.sqrt((F.pow(F.coalesce("before_sd", F.lit(0.0)), 2) + F.pow(F.coalesce("after_sd", F.lit(0.0)), 2)) / 2)
-    shift = F.col("after_mean") - F.col("before_mean")
-    scored = scored.withColumn("shift", shift).withColumn(
-        "score", F.abs(F.col("shift")) / F.greatest(spread, F.lit(0.1))
-    ).where((F.col("before_days") >= window_days // 2) & (F.col("after_days") >= window_days // 2))
-    neighbourhood = Window.partitionBy("StoreID").orderBy("d").rangeBetween(-window_days, window_days)
-    return (
-        scored.withColumn("best", F.max("score").over(neighbourhood))
-        .where((F.col("score") == F.col("best")) & (F.abs("shift") >= min_shift) & (F.col("score") >= min_score))
-        .select("StoreID", "Day", "before_mean", "after_mean", "shift", "score")
-    )
+
+    def changes(store: pd.DataFrame) -> pd.DataFrame:
+        store = store.sort_values("Day", ignore_index=True)
+        number = (pd.to_datetime(store["Day"]) - pd.Timestamp(store["Day"][0])).dt.days.to_numpy(float)
+        means = store["mean"]
+        noise = max(float(means.diff().abs().median()) / MEDIAN_STEP, MIN_NOISE) if len(means) > 1 else MIN_NOISE
+        values = means.rolling(SMOOTHED_DAYS, center=True, min_periods=1).median().to_numpy()
+        found = segments(number, values / noise, penalty)
+        rows = []
+        for (_, end, start_level, old), (first, _, level, slope) in pairwise(found):
+            before, after = (start_level + old * number[end - 1]) * noise, (level + slope * number[first]) * noise
+            score = abs(after - before) / noise
+            kind = "shift" if score >= MIN_SHIFT_SCORE else "drift"
+            rows.append((store["StoreID"][0], store["Day"][first], kind, before, after, after - before, score, slope * noise))
+        return pd.DataFrame(rows, columns=["StoreID", "Day", "kind", "before_mean", "after_mean", "shift", "score", "slope"])
+
+    schema = "StoreID long, Day date, kind string, before_mean double, after_mean double, shift double, score double, slope double"
+    return daily_means(silver).groupBy("StoreID").applyInPandas(changes, schema)
 
 
 # Features of an order compared with its store's usual orders, and the

@@ -58,3 +58,37 @@ def approx_temperature_median_by_store(silver: DataFrame, accuracy: int = QUANTI
             F.percentile_approx("Temperature", 0.5, accuracy).alias("median_temp"),
         )
     )
+
+
+#: Log2 of the registers of a stored daily sketch: 64 KiB a day, and a standard error of 0.4 %.
+DAILY_SKETCH_BITS = 16
+
+
+def daily_order_sketches(drops: DataFrame, listing: DataFrame, bits: int = DAILY_SKETCH_BITS) -> DataFrame:
+    """One HyperLogLog sketch of the OrderIDs delivered on each ``Day``, the UTC date of their file.
+
+    Rows without an OrderID and files missing from the listing are left out.
+    """
+    days = listing.select(F.col("path").alias("source_file"), F.to_date("modification_time").alias("Day"))
+    rows = drops.where(F.col("OrderID").isNotNull()).select("OrderID", "source_file").join(days, "source_file").where("Day IS NOT NULL")
+    return rows.groupBy("Day").agg(F.hll_sketch_agg("OrderID", F.lit(bits)).alias("orders"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch a ``Day``; an order that several sketches of a day hold counts once."""
+    return sketches.groupBy("Day").agg(F.hll_union_agg("orders").alias("orders"))
+
+
+def distinct_orders_between(sketches: DataFrame) -> DataFrame:
+    """Distinct orders delivered in every span of calendar months that begins and ends with a delivery.
+
+    Told from the daily sketches alone; an order counts once per span, on
+    however many days it came.
+    """
+    months = sketches.groupBy(F.trunc("Day", "month").alias("month")).agg(F.hll_union_agg("orders").alias("orders"))
+    firsts = months.select(F.col("month").alias("first_month"))
+    lasts = months.select(F.col("month").alias("last_month"))
+    spans = firsts.join(lasts, F.col("first_month") <= F.col("last_month"))
+    inside = spans.join(months, F.col("month").between(F.col("first_month"), F.col("last_month")))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("bigint")
+    return inside.groupBy("first_month", "last_month").agg(estimate.alias("distinct_orders"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsense.config import shared_dir, unique_name, use_utc
 from tillsense.config import ensure_checkpoint_dir
-from tillsense.operators import analytics, audits, episodes, history, kpis, models, monitoring, ranking, readings, sampling, sequences, series, sketches
+from tillsense.operators import analytics, audits, episodes, history, kpis, models, monitoring, ranking, readings, sampling, sensor_levels, sequences, series, sketches
 from tillsense.operators.cleaning import clean_orders
 from tillsense.operators.dedup import dedup_orders as keep_one_per_order
 from tillsense.plans.refresh import (
@@ -414,3 +414,17 @@ def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_sales_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales per region as they stood at each month end."""
     return history.monthly_sales_revisions(bronze(spark, tables_dir), listing(spark, tables_dir))
+
+
+def room_reading_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room sensor readings without swaps, drifts and failures of the sensors."""
+    use_utc(spark)
+    return sensor_levels.room_reading_correction(read_raw(spark, tables_dir, "sensor_log"))
+
+
+def distinct_orders_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of each delivery day, then tell the distinct orders of every span of months from them."""
+    ensure_checkpoint_dir(spark)
+    path = _run_folder(spark, "sketches")
+    incremental.add_daily_sketches(bronze(spark, tables_dir), listing(spark, tables_dir), path)
+    return sketches.distinct_orders_between(spark.read.parquet(path))
