@@ -6,9 +6,12 @@ import datetime as dt
 import json
 import os
 import tempfile
+
+import pytest
 import time
 
 from tillsense.streaming import jobs as streaming
+from tillsense.streaming.readings import start_order_room_readings, streamed_order_readings
 
 SCHEMA = "message_id long, lane int, seq_no long, enqueued_at timestamp, body string"
 
@@ -139,3 +142,42 @@ def test_folded_deltas_give_the_same_reports(spark):
     assert reports[0] == reports[1]
     alerts = reports[0][0]
     assert len(alerts) == 1 and alerts[0][2] == 6 and alerts[0][3] == 102
+
+
+def test_first_arrivals_decide_whatever_order_messages_come_in(spark):
+    # Made-up messages: one flagged order delivered three times with falling ids, two more flagged orders after it.
+    when = "2024-12-01T10:00:00Z"
+    batches = [[(30, 0, 1, body(7, flag=1, when=when))], [(29, 0, 2, body(7, flag=1, when=when))], [(28, 0, 3, body(7, flag=1, when=when))]]
+    more = [[(31, 0, 4, body(8, flag=1, when=when))], [(27, 0, 5, body(9, flag=1, when=when))]]
+
+    def alerts(batches):
+        out = run_batches(spark, batches, lambda m, o, c: streaming.start_anomaly_alerts(m, o, c, availableNow=True))
+        raised = streaming.read_stream_table(spark, out + "/alerts", streaming.STORE_HOUR).count()
+        return raised, [(r.flagged, r.first_alert_message) for r in streaming.anomaly_alerts(spark, out).collect()]
+
+    assert alerts(batches) == (0, [])
+    assert alerts(batches + more) == (1, [(3, 31)])
+    out = run_batches(spark, batches, lambda m, o, c: streaming.start_arrival_lag_report(m, o, c, availableNow=True))
+    assert [(r.messages, r.retries) for r in streaming.arrival_lag_report(spark, out).collect()] == [(3, 2)]
+
+
+@pytest.mark.parametrize("readings_first", [True, False])
+def test_readings_and_orders_may_come_in_any_order(spark, readings_first):
+    # made-up messages of store 5 and readings of its room; one reading comes after the order that it belongs to
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    log = [(1, 5, dt.datetime(2024, 11, 30, 20), 18.0), (2, 5, dt.datetime(2024, 12, 1, 9), 19.0), (3, 5, dt.datetime(2024, 12, 1, 9, 30), None), (4, 6, dt.datetime(2024, 12, 1, 9), 25.0)]
+    schema = "reading_id long, StoreID long, read_at timestamp, Temperature double"
+    os.makedirs(root + "/messages")
+    orders = [[(1, 0, 1, body(1, when="2024-12-01T08:00:00Z"))], [(2, 0, 2, body(2, when="2024-12-01T10:00:00Z")), (3, 0, 3, body(3, when="2024-12-03T10:00:00Z"))]]
+
+    def run(k):
+        spark.createDataFrame(log[2 * k : 2 * k + 2] if readings_first else log[::-1][2 * k : 2 * k + 2], schema).coalesce(1).write.mode("append").parquet(root + "/log")
+        write_batch(spark, root + "/messages", orders[k if readings_first else 1 - k], k)
+        messages = spark.readStream.schema(SCHEMA).parquet(root + "/messages")
+        arriving = spark.readStream.schema(schema).parquet(root + "/log")
+        start_order_room_readings(messages, arriving, root + "/out", root + "/checkpoint", availableNow=True).awaitTermination()
+
+    run(0)
+    run(1)
+    run_again = {r.OrderID: r.reading_id for r in streamed_order_readings(spark, root + "/out").collect()}
+    assert run_again == {1: 1, 2: 2, 3: None}

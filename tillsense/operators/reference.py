@@ -24,7 +24,8 @@ SHARED = {
 _USES = re.compile(r"\b(?:FROM|JOIN)\s+(silver|trend|monthly|delivered)\b", re.IGNORECASE)
 
 
-def _text(file: str) -> str:
+def reference_text(file: str) -> str:
+    """The SQL text of one file, without shared definitions."""
     return (SQL_DIR / f"{file}.sql").read_text().strip()
 
 
@@ -45,8 +46,8 @@ def _needed(body: str) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full SQL text of report ``name``, shared definitions included."""
-    body = _text(name)
-    ctes = [f"{n} AS (\n{_text(SHARED[n][0])}\n)" for n in _needed(body)]
+    body = reference_text(name)
+    ctes = [f"{n} AS (\n{reference_text(SHARED[n][0])}\n)" for n in _needed(body)]
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
 
@@ -58,4 +59,4 @@ def reference_names() -> list[str]:
 
 def shared_sql(name: str) -> str:
     """The SQL text of one shared definition (``silver``, ``trend``, ``monthly``)."""
-    return _text(SHARED[name][0])
+    return reference_text(SHARED[name][0])

@@ -306,34 +306,6 @@ def start_silver_dedup(messages: DataFrame, path: str, checkpoint: str, lateness
     return writer.start()
 
 
-# -- first arrivals kept per OrderID ----------------------------------------
-
-
-def _arrivals_before(spark: SparkSession, arrivals_path: str, ids: DataFrame) -> DataFrame:
-    """Stored first-arrival message ids of the given OrderIDs (none on the first batch)."""
-    if not path_exists(spark, arrivals_path):
-        return ids.select("OrderID", F.lit(None).cast("bigint").alias("stored_first")).limit(0)
-    stored = spark.read.parquet(arrivals_path).select("OrderID", F.col("message_id").alias("stored_first"))
-    return stored.join(ids, "OrderID", "left_semi")
-
-
-def _record_arrivals(firsts: DataFrame, arrivals_path: str, block: int) -> None:
-    rows = firsts.select("OrderID", "message_id").withColumn("order_block", F.floor(F.col("OrderID") / block))
-    upsert_partitions(rows, arrivals_path, ["OrderID"], "order_block", keep="min:message_id")
-
-
-def _with_first_arrival(decoded: DataFrame, arrivals_path: str) -> DataFrame:
-    """Well-formed messages with ``first``: the OrderID's smallest message_id so far."""
-    spark = decoded.sparkSession
-    ok = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
-    in_batch = ok.groupBy("OrderID").agg(F.min("message_id").alias("batch_first"))
-    stored = _arrivals_before(spark, arrivals_path, in_batch.select("OrderID"))
-    firsts = in_batch.join(stored, "OrderID", "left").select(
-        "OrderID", F.least("batch_first", "stored_first").alias("first")
-    )
-    return ok.join(firsts, "OrderID")
-
-
 # -- stream health ----------------------------------------------------------
 
 LATE_AFTER_SECONDS = 3600
@@ -347,31 +319,36 @@ def start_arrival_lag_report(
     Each batch writes its counts under its batch id; the report sums them,
     starting from the newest base that folds earlier batches together (one
     every ``fold_every`` batches). A retry is a well-formed message whose
-    OrderID came in an earlier message; earlier messages are known from the
-    first-arrival table.
+    OrderID came in a message with a smaller id: every message of an order
+    counts as one but for its first arrival, whichever batch that comes in.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
         decoded = decode(batch).persist()
         try:
-            arrivals_path = f"{root}/arrivals"
-            with_first = _with_first_arrival(decoded, arrivals_path).select("message_id", F.col("first"))
-            marked = decoded.join(with_first, "message_id", "left")
-            ordered = marked.withColumn("_t", parse_message_time("OrderTime"))
-            lag_micros = F.unix_micros(F.col("enqueued_at")) - F.unix_micros(F.col("_t"))
-            lag_seconds = F.floor(lag_micros / F.lit(1_000_000))
-            delta = ordered.groupBy(F.col("lane"), F.to_date("enqueued_at").alias("Day")).agg(
-                F.count(F.lit(1)).alias("messages"),
-                F.count(F.when(~F.col("well_formed"), F.lit(1))).alias("malformed"),
-                F.count(F.when(F.col("well_formed") & (F.col("message_id") > F.col("first")), F.lit(1))).alias("retries"),
-                F.count(F.when(F.col("well_formed") & (lag_micros > LATE_AFTER_SECONDS * 1_000_000), F.lit(1))).alias("late"),
-                F.max(F.when(F.col("well_formed"), lag_seconds)).cast("bigint").alias("max_lag_seconds"),
+            known = F.col("well_formed") & F.col("OrderID").isNotNull()
+            lag_micros = F.unix_micros(F.col("enqueued_at")) - F.unix_micros(parse_message_time("OrderTime"))
+            counts = decoded.select(
+                "lane",
+                F.to_date("enqueued_at").alias("Day"),
+                F.lit(1).alias("messages"),
+                F.when(F.col("well_formed"), 0).otherwise(1).alias("malformed"),
+                F.when(known, 1).otherwise(0).alias("retries"),
+                F.when(F.col("well_formed") & (lag_micros > LATE_AFTER_SECONDS * 1_000_000), 1).otherwise(0).alias("late"),
+                F.when(F.col("well_formed"), F.floor(lag_micros / F.lit(1_000_000))).alias("max_lag_seconds"),
+            )
+            ids = decoded.where(known).select("OrderID", "message_id", "lane", F.to_date("enqueued_at").alias("Day"))
+            first = keep_first(ids, ["OrderID"], [F.col("message_id")]).withColumn("order_block", F.floor(F.col("OrderID") / block)).checkpoint()
+            arrived = _changes(first, f"{root}/arrivals", batch_id).select("lane", "Day", (-F.col("sign")).alias("retries"))
+            changes = counts.unionByName(arrived, allowMissingColumns=True)
+            delta = changes.groupBy(*LAG_KEYS).agg(
+                *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in LAG_SUMS], F.max("max_lag_seconds").cast("bigint").alias("max_lag_seconds")
             )
             fold_deltas(spark, f"{root}/deltas", batch_id, LAG_KEYS, LAG_SUMS, LAG_MAXES, every=fold_every)
             append_batch(delta, f"{root}/deltas", batch_id)
-            firsts = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
-            _record_arrivals(firsts.groupBy("OrderID").agg(F.min("message_id").alias("message_id")), arrivals_path, block)
+            append_batch(first.hint("rebalance", F.col("order_block")), f"{root}/arrivals", batch_id, "order_block")
         finally:
             decoded.unpersist()
 
@@ -422,68 +399,51 @@ def start_anomaly_alerts(
 ) -> StreamingQuery:
     """Alert once per (store, clock hour) when its flagged orders reach ``threshold``.
 
-    Orders count by first arrival; late ones count however late. A batch
-    adds its new flagged orders to the counts of earlier batches; a window
-    whose count crosses the threshold in this batch raises one alert, naming
-    the message that made it cross. Alerts and counts are written under the
-    batch id, so a replayed batch rewrites the same rows.
+    Orders count by first arrival; late ones count however late. A batch adds
+    what it changes to the counts of earlier batches; a window that crosses the
+    threshold in this batch, and never did before, goes to ``alerts``. Alerts
+    and changes are written under the batch id, so a replayed batch rewrites
+    the same rows. Read the report with ``anomaly_alerts``.
     """
+    keys = ["StoreID", "window_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode(batch).persist()
-        try:
-            arrivals_path = f"{root}/arrivals"
-            with_first = _with_first_arrival(decoded, arrivals_path)
-            new = clean_message_orders(with_first.where(F.col("message_id") == F.col("first")).drop("first"))
-            flagged = new.where(
-                (F.col("AnomalyFlag") == 1) & F.col("StoreID").isNotNull() & F.col("OrderTime").isNotNull()
-            ).select("StoreID", F.date_trunc("hour", "OrderTime").alias("window_start"), "message_id")
-            keys = ["StoreID", "window_start"]
-            counts_path = f"{root}/counts"
-            fold_deltas(spark, counts_path, batch_id, keys, ["n"], every=fold_every)
-            before = summed_deltas(spark, counts_path, keys, ["n"], before=batch_id)
-            prior = (
-                before.withColumnRenamed("n", "prior")
-                if before is not None
-                else flagged.select(*keys, F.lit(0).cast("bigint").alias("prior")).limit(0)
-            )
-            position = F.row_number().over(Window.partitionBy(*keys).orderBy("message_id"))
-            ranked = flagged.withColumn("pos", position).join(prior, keys, "left").withColumn(
-                "count_now", F.coalesce(F.col("prior"), F.lit(0)) + F.col("pos")
-            )
-            crossing = ranked.where(
-                (F.col("count_now") == threshold) & (F.coalesce(F.col("prior"), F.lit(0)) < threshold)
-            ).select(*keys, F.col("message_id").alias("first_alert_message"))
-            append_batch(crossing, f"{root}/alerts", batch_id)
-            append_batch(flagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), counts_path, batch_id)
-            firsts = decoded.where(F.col("well_formed") & F.col("OrderID").isNotNull())
-            _record_arrivals(firsts.groupBy("OrderID").agg(F.min("message_id").alias("message_id")), arrivals_path, block)
-        finally:
-            decoded.unpersist()
+        ensure_checkpoint_dir(spark)
+        first = first_arrivals(batch).withColumn("order_block", F.floor(F.col("OrderID") / block)).checkpoint()
+        changes = _changes(first, f"{root}/orders", batch_id)
+        counted = (F.col("AnomalyFlag") == 1) & F.col("StoreID").isNotNull() & F.col("OrderTime").isNotNull()
+        flagged = changes.where(counted).select("StoreID", F.date_trunc("hour", "OrderTime").alias("window_start"), "message_id", "sign").checkpoint()
+        counts = flagged.groupBy(*keys).agg(F.sum("sign").alias("n"))
+        now = counts
+        counts_path = f"{root}/counts"
+        fold_deltas(spark, counts_path, batch_id, keys, ["n"], every=fold_every)
+        before = summed_deltas(spark, counts_path, keys, ["n"], before=batch_id)
+        if before is not None:
+            now = counts.join(before.withColumnRenamed("n", "prior"), keys, "left").withColumn("n", F.col("n") + F.coalesce("prior", F.lit(0)))
+        reached = now.where(F.col("n") >= threshold).select(*keys)
+        if path_exists(spark, f"{root}/alerts"):
+            raised = spark.read.parquet(f"{root}/alerts").where(F.col("batch_id") < batch_id)
+            reached = reached.join(raised.select(*keys), keys, "left_anti")
+        append_batch(reached, f"{root}/alerts", batch_id)
+        append_batch(flagged, f"{root}/flagged", batch_id)
+        append_batch(counts, counts_path, batch_id)
+        append_batch(first.hint("rebalance", F.col("order_block")), f"{root}/orders", batch_id, "order_block")
 
     return _start(messages, handle, checkpoint, **trigger)
 
 
-ALERT_SCHEMA = StructType(
-    [
-        StructField("StoreID", LongType()),
-        StructField("window_start", TimestampType()),
-        StructField("first_alert_message", LongType()),
-    ]
-)
-COUNT_SCHEMA = StructType(
-    [StructField("StoreID", LongType()), StructField("window_start", TimestampType()), StructField("n", LongType())]
-)
+STORE_HOUR = StructType([StructField("StoreID", LongType()), StructField("window_start", TimestampType())])
+FLAGGED_SCHEMA = StructType([*STORE_HOUR.fields, StructField("message_id", LongType()), StructField("sign", IntegerType())])
 
 
-def anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Raised alerts with the final flagged count of their window."""
-    summed = summed_deltas(spark, f"{root}/counts", ["StoreID", "window_start"], ["n"])
-    if summed is None:
-        summed = spark.createDataFrame([], COUNT_SCHEMA)
-    counts = summed.select("StoreID", "window_start", F.col("n").cast("bigint").alias("flagged"))
-    alerts = read_stream_table(spark, f"{root}/alerts", ALERT_SCHEMA)
-    return alerts.join(counts, ["StoreID", "window_start"]).select(
-        "StoreID", "window_start", "flagged", "first_alert_message"
+def anomaly_alerts(spark: SparkSession, root: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Windows that reached ``threshold``, their flagged orders, and the message that made them reach it in arrival order."""
+    keys = ["StoreID", "window_start"]
+    changes = read_stream_table(spark, f"{root}/flagged", FLAGGED_SCHEMA)
+    counting = changes.groupBy(*keys, "message_id").agg(F.sum("sign").alias("n")).where("n > 0")
+    window = Window.partitionBy(*keys)
+    ranked = counting.select(
+        *keys, F.count(F.lit(1)).over(window).alias("flagged"), F.row_number().over(window.orderBy("message_id")).alias("place"), F.col("message_id").alias("first_alert_message")
     )
+    return ranked.where(F.col("place") == threshold).drop("place")
