@@ -24,8 +24,12 @@ from tillsense.sources.tables import write_table
 GIB = 1 << 30
 # Share of the target size that compaction fills; the rest is for differences in encoding.
 FILL = 0.95
-# Bits per column of a Z-order key: 256 quantile buckets per column.
-ZORDER_BITS = 8
+# Quantile buckets of each Z-order column, as a power of two; places within a bucket add further bits.
+BUCKET_BITS = 8
+# Bits of a whole Z-order key, shared by its columns.
+KEY_BITS = 62
+# Rows that range partitioning looks at for each file, to place the borders well.
+SAMPLED_ROWS = 1000
 
 
 def table_files(spark: SparkSession, name: str) -> DataFrame:
@@ -50,14 +54,19 @@ def files_for(total_bytes: int, target_bytes: int) -> int:
     return max(1, math.ceil(total_bytes / max(1, target_bytes)))
 
 
+def packed_files(sizes: Sequence[int], room: int) -> int:
+    """Files that remain if a scan reads whole files together up to ``room`` bytes, the largest first."""
+    count, left = 0, 0
+    for size in sorted(sizes, reverse=True):
+        if size > left:
+            count, left = count + 1, room
+        left -= size
+    return count
+
+
 @contextmanager
-def _read_splits(spark: SparkSession, size: int):
-    """Let each task of a scan read files of up to ``size`` bytes together."""
-    settings = {
-        "spark.sql.files.maxPartitionBytes": str(size),
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.files.minPartitionNum": "1",
-    }
+def _settings(spark: SparkSession, settings: dict[str, str]):
+    """Session settings for the length of one job."""
     before = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
@@ -68,19 +77,31 @@ def _read_splits(spark: SparkSession, size: int):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def _read_splits(spark: SparkSession, size: int):
+    """Let each task of a scan read files of up to ``size`` bytes together."""
+    return _settings(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": str(size),
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.minPartitionNum": "1",
+        },
+    )
+
+
 def compact(spark: SparkSession, name: str, target_bytes: int = GIB) -> dict:
     """Rewrite ``name`` into few files of at most ``target_bytes``.
 
     Each task reads whole files up to that size and writes them as one, so
-    rows keep their order, compress as before and aren't shuffled. Tables
-    already at or below the least file count are left alone. Returns row
+    rows keep their order, compress as before and aren't shuffled. A table whose
+    files can't be packed into fewer ones is left alone. Returns row
     count and files before and after.
     """
-    before, total = file_stats(spark, name)
-    wanted = files_for(total, target_bytes)
+    sizes = [r["length"] for r in table_files(spark, name).select("length").collect()]
+    before = len(sizes)
+    room = target_bytes if sum(sizes) <= target_bytes else int(target_bytes * FILL)
     table = spark.table(name)
-    if before > wanted:
-        room = target_bytes if wanted == 1 else int(target_bytes * FILL)
+    if packed_files(sizes, room) < before:
         with _read_splits(spark, room):
             rows = write_table(table, name, count_rows=True)
         after, _ = file_stats(spark, name)
@@ -100,47 +121,56 @@ def _numeric(c: Column, dtype: str) -> Column:
 
 
 def _bucket_cuts(df: DataFrame, columns: Sequence[str], bits: int) -> list[list[float]]:
-    """Quantile cut points of each column, in one pass over ``df``."""
+    """Least value, quantile cut points and largest value of each column, in one pass over ``df``."""
     types = dict(df.dtypes)
     probe = df.select(*[_numeric(F.col(f"`{c}`"), types[c]).alias(f"_v{i}") for i, c in enumerate(columns)])
-    buckets = 1 << bits
-    probs = [i / buckets for i in range(1, buckets)]
+    probs = [i / (1 << bits) for i in range((1 << bits) + 1)]
     return probe.approxQuantile([f"_v{i}" for i in range(len(columns))], probs, 0.001)
 
 
-def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = ZORDER_BITS) -> Column:
-    """Interleave the bits of each column's quantile bucket into one BIGINT.
+def _place(value: Column, bucket: Column, cuts: list[float], bits: int) -> Column:
+    """Where ``value`` stands among all, as a number of ``bits`` bits; nulls come first.
 
-    Each column maps to its quantile bucket, 0 .. 2**bits - 1 (null first);
-    buckets hold equal shares of rows, so the key spreads evenly and splits
-    of it fall on Z-order cell borders. Stock Spark has no bit-interleave
-    function, so the key is built from ``shiftleft``/``shiftright`` and
-    bitwise ops. Repeated cut points (one value holding many rows) simply
-    leave some bucket numbers unused.
+    The leading bits name its quantile ``bucket``, the others the place between
+    its cut points, so that a bucket of any number of rows can still be split.
     """
-    types = dict(df.dtypes)
-    cuts = _bucket_cuts(df, columns, bits)
-    buckets = []
-    for c, col_cuts in zip(columns, cuts):
-        value = _numeric(F.col(f"`{c}`"), types[c])
-        buckets.append(F.when(value.isNull(), F.lit(0)).otherwise(count_below(value, col_cuts)).cast("long"))
-    k = len(columns)
+    if not cuts:
+        return F.lit(0).cast("long")
+    low, high = (F.element_at(F.array(*map(F.lit, cuts)), (bucket + k).cast("int")) for k in (1, 2))
+    part = F.when(high > low, F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
+    rest = bits - (len(cuts) - 1).bit_length() + 1
+    return F.coalesce(F.shiftleft(bucket, rest) + F.floor(part * ((1 << rest) - 1)).cast("long"), F.lit(0).cast("long"))
+
+
+def with_zorder_key(df: DataFrame, columns: Sequence[str], bits: int = KEY_BITS) -> DataFrame:
+    """``df`` with ``_z``, the interleaved bits of each column's place among all values.
+
+    Quantile buckets hold equal shares of rows, so the key spreads evenly.
+    Stock Spark has no bit-interleave function, so the key is built from
+    ``shiftleft``/``shiftright`` and bitwise ops. Buckets and places are columns
+    of their own, as every bit of the key reads them.
+    """
+    types, k = dict(df.dtypes), len(columns)
+    cuts = _bucket_cuts(df, columns, min(BUCKET_BITS, bits // k))
+    values = [_numeric(F.col(f"`{c}`"), types[c]) for c in columns]
+    keyed = df.withColumns({f"_b{j}": count_below(value, own[1:-1]).cast("long") for j, (value, own) in enumerate(zip(values, cuts, strict=True))})
+    keyed = keyed.withColumns({f"_p{j}": _place(value, F.col(f"_b{j}"), own, bits // k) for j, (value, own) in enumerate(zip(values, cuts, strict=True))})
     key = F.lit(0).cast("long")
-    for bit in range(bits):
-        for j, b in enumerate(buckets):
-            piece = F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * k + j)
+    for bit in range(bits // k):
+        for j in range(k):
+            piece = F.shiftleft(F.shiftright(F.col(f"_p{j}"), bit).bitwiseAND(F.lit(1)), bit * k + j)
             key = key.bitwiseOR(piece)
-    return key
+    return keyed.withColumn("_z", key).select(*df.columns, "_z")
 
 
 def clustered(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Rows placed for data skipping on ``columns``, in ``files`` range partitions.
 
     One column: range partitioning on it, so files' min-max ranges do not
-    overlap (equal values share a file), nulls first. Several columns: the
-    rows are split on quantiles of their Z-order key, taken with a tight
-    sketch so that splits land on cell borders, and each file is sorted by
-    the key; a filter on any one of the columns then skips files.
+    overlap (equal values share a file), nulls first. Several columns: range
+    partitioning on their Z-order key, whose borders Spark samples; rows with
+    equal keys may be split too, so no file outgrows the others however large
+    the table is. A filter on any one of the columns then skips files.
     """
     if files <= 1:
         # One file: its row groups follow the sort; no boundaries to sample.
@@ -148,18 +178,8 @@ def clustered(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     if len(columns) == 1:
         c = F.col(f"`{columns[0]}`").asc_nulls_first()
         return df.repartitionByRange(files, c).sortWithinPartitions(c)
-    keyed = df.withColumn("_z", zorder_key(df, columns))
-    splits = keyed.approxQuantile("_z", [i / files for i in range(1, files)], 0.0005)
-    part = count_below(F.col("_z"), sorted(set(splits)))
-    # Twice as many range partitions as split values, so sampling can never
-    # merge two neighbouring values; the spare partitions stay empty and
-    # write no file.
-    return (
-        keyed.withColumn("_part", part)
-        .repartitionByRange(2 * files, "_part")
-        .sortWithinPartitions("_z")
-        .drop("_z", "_part")
-    )
+    keyed = with_zorder_key(df, columns).withColumn("_tie", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return keyed.repartitionByRange(files, "_z", "_tie").sortWithinPartitions("_z").drop("_z", "_tie")
 
 
 def cluster(
@@ -177,7 +197,8 @@ def cluster(
     before, total = file_stats(spark, name)
     wanted = files if files is not None else files_for(total, target_bytes)
     table = spark.table(name)
-    rows = write_table(clustered(table, columns, wanted), name, count_rows=True)
+    with _settings(spark, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": str(SAMPLED_ROWS)}):
+        rows = write_table(clustered(table, columns, wanted), name, count_rows=True)
     after, _ = file_stats(spark, name)
     return {
         "table_name": name,
