@@ -70,6 +70,15 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert found == {0: [(7, 0)], 1: [(7, 0)], 2: [(7, 2)], 3: [], 4: [], 5: []}
 
 
+def test_short_items_are_found_as_whole_words_only(spark):
+    docs = spark.createDataFrame([(1, "the party started"), (2, "party art, more"), (3, "Art"), (4, "artart art")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "art")], "item_id long, text string")
+    found = {r.doc_id: [(h.item_id, h.end) for h in r.hits] for r in with_benchmark_hits(docs, items).collect()}
+    assert found == {1: [], 2: [(7, 9)], 3: [(7, 3)], 4: [(7, 10)]}
+    assert with_benchmark_hits(docs, items.limit(0)).where("size(hits) > 0").count() == 0
+    assert with_benchmark_hits(docs.limit(0), items).count() == 0
+
+
 def test_permutation_is_one_to_one():
     permute = Permutation(b"key")
     for size in (1, 2, 10, 97, 1000):

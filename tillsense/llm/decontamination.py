@@ -9,6 +9,7 @@ distance.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -71,6 +72,7 @@ class _Search:
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
         self.items = [(i, t, len(t) * percent // 100) for i, t in items]
+        self.alone = {k: re.compile(rf"(?<!\w){re.escape(t)}(?!\w)") for k, (_, t, edits) in enumerate(self.items) if not edits}
         self.found = ahocorasick.Automaton()
         where: dict[str, list[tuple[int, int]]] = {}
         for k, (_, item, edits) in enumerate(self.items):
@@ -96,6 +98,12 @@ class _Search:
         for k, seen in windows.items():
             name, item, edits = self.items[k]
             for first, last in seen:
+                if not edits:
+                    # too short for edits, so too short to count inside a longer word
+                    alone = self.alone[k].search(text, max(first, 0))
+                    if alone and alone.start() < last:
+                        out[alone.end(), name] = {"item_id": name, "end": alone.end(), "distance": 0}
+                    continue
                 window = text[max(first, 0) : last]
                 at = window.find(item)
                 distance, end = (0, at + len(item)) if at >= 0 else nearest(item, window)
@@ -122,7 +130,8 @@ def with_benchmark_hits(docs: DataFrame, items: DataFrame, percent: int = 5) ->
     of the text differs from it by at most ``percent`` edits per hundred
     characters; case and white space don't count. A hit names the item, the
     edits, and where it ends in the text as compared (see ``plain``); of
-    overlapping places only the best counts. Null or empty texts and items
+    overlapping places only the best counts. An item too short for an edit
+    must stand between word borders. Null or empty texts and items
     have no hits.
     """
     out = docs.withColumn("hits", F.array().cast(HITS))
