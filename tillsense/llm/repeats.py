@@ -23,7 +23,7 @@ from tillsense.llm.shingles import chunks, mix, text_buffer
 #: Bytes in an anchor.
 ANCHOR = 64
 #: Neighbouring windows that are looked up together at first.
-TOGETHER = 32
+TOGETHER = 16
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -58,7 +58,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Row, first window, place of that window before the anchor, number of windows, anchor and whole hash."""
+    """Row, first window, place of that window before the anchor, number of windows, anchor and whole hash.
+
+    A stretch holds the windows in which no other short string has a lesser
+    hash than its anchor; these are neighbours.
+    """
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(6))
     hashes, places = _Hashes(data), np.arange(len(data) - ANCHOR + 1)
@@ -70,9 +74,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     least[starts + length > offsets[row + 1]] = 0  # windows that leave their text
     reach = _sliding(np.pad(least, width - 1), width, np.maximum)
     anchors = np.flatnonzero(reach == short[: len(reach)])
+    runs = np.flatnonzero(np.append(True, least[1:] != least[:-1]))  # windows with one least hash
+    first = np.maximum(anchors - width + 1, 0)
+    run = np.searchsorted(runs, first, "right") - 1
+    while len(ahead := np.flatnonzero(least[runs[run]] != short[anchors])):
+        run[ahead] += 1
+    first = np.maximum(first, runs[run])
+    last = np.minimum(anchors, np.append(runs, len(least))[run + 1] - 1)
     row = np.searchsorted(offsets, anchors, "right") - 1
-    first = np.maximum(anchors - width + 1, offsets[row])
-    last = np.minimum(anchors, offsets[row + 1] - length)
     whole = hashes(first, last + length)
     lead = anchors - first
     whole = mix(whole + (lead * 65536 + last - first).astype(np.uint64))
@@ -91,12 +100,12 @@ def _batches(length: int):
     return find
 
 
-def _in_common(length: int, size: int):
-    """Hash of the bytes that each ``size`` neighbouring windows of a stretch have in common.
+def _keys(length: int, size: int):
+    """Hashes of the bytes that each ``size`` neighbouring windows have in common, and of those they cover.
 
     Windows are told by their distance, the bytes from their start to the
     anchor. Only windows at the same distance from equal anchors can be equal
-    without being the same place, so anchor and distance go into the hash.
+    without being the same place, so anchor and distance go into the hashes.
     """
 
     def hashed(batches):
@@ -105,16 +114,19 @@ def _in_common(length: int, size: int):
             for a, b in chunks(offsets):
                 places = batch.column("places").slice(a, b - a)
                 begin = np.repeat(offsets[a:b] - offsets[a], places.value_lengths().to_numpy())
-                anchor, whole, at, near, far = (places.flatten().field(k).to_numpy() for k in range(5))
+                anchor, part, at, near, far = (places.flatten().field(k).to_numpy() for k in range(5))
                 count = far // size - near // size + 1
                 k = np.repeat(np.arange(len(count)), count)
                 group = near[k] // size + np.arange(len(k)) - np.repeat(np.cumsum(count) - count, count)
                 least, most = group * size, np.minimum(group * size + size - 1, length - ANCHOR)
-                middle = (begin + at)[k]
-                found = _Hashes(data[offsets[a] : offsets[b]])(middle - least, middle - most + length)
-                key = mix(found + mix(anchor[k].view(np.uint64) + group.astype(np.uint64)))
-                keys = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(count)), pa.array(key.view(np.int64))).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (whole, near, far)), keys], names=["whole", "near", "far", "keys"])
+                middle, hashes = (begin + at)[k], _Hashes(data[offsets[a] : offsets[b]])
+                common = cover = mix(hashes(middle - least, middle - most + length) + mix(anchor[k].view(np.uint64) + group.astype(np.uint64)))
+                if size > 1:
+                    least, most = np.maximum(least, near[k]), np.minimum(most, far[k])
+                    cover = mix(hashes(middle - most, middle - least + length) + mix(common + (least * 65536 + most).astype(np.uint64)))
+                ends = np.append(0, np.cumsum(count))
+                keys = [pa.LargeListArray.from_arrays(ends, pa.array(x.view(np.int64))).cast(pa.list_(pa.int64())) for x in (common, cover)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (part, near, far)), *keys], names=["part", "near", "far", "common", "cover"])
 
     return hashed
 
@@ -122,21 +134,33 @@ def _in_common(length: int, size: int):
 def _shared_windows(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """The nearest and farthest window that each kind of stretch shares with another kind.
 
-    Spark counts the hashes, so the copies of a common passage are spread over
-    all tasks. First neighbouring windows are looked up together; only where
-    another stretch has what they have in common are they looked up singly.
+    The kinds are refined in two steps. First, each TOGETHER neighbouring
+    windows form a group. Groups that cover the same bytes share all their
+    windows, and groups that have nothing in common with another share none.
+    Only what is left is looked up window by window, once for all equal
+    groups. Spark counts the hashes, so the copies of a common passage are
+    spread over all tasks.
     """
-    ranges = kinds
-    for size in (TOGETHER, 1):
-        places = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "whole", "at", "near", "far")).alias("places"))
-        hashed = texts.join(places, "doc_id").select("text", "places").mapInArrow(_in_common(length, size), "whole long, near long, far long, keys array<long>")
-        hashed = saved(hashed).select("whole", "near", "far", F.posexplode("keys").alias("k", "key"))
-        least = F.expr(f"(near div {size} + k) * {size}")
-        hashed = hashed.select("key", "whole", F.greatest("near", least).alias("near"), F.least("far", least + size - 1).alias("far"))
-        again = saved(hashed.groupBy("key").agg(F.count("*").alias("seen")).where("seen > 1").select("key"))
-        found = hashed.join(sent_if_small(again), "key").groupBy("whole").agg(F.min("near").alias("near"), F.max("far").alias("far"))
-        ranges = kinds.drop("near", "far").join(found, "whole")
-    return found
+
+    def hashed(parts: DataFrame, size: int) -> DataFrame:
+        places = parts.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "part", "at", "near", "far")).alias("places"))
+        return texts.join(places, "doc_id").select("text", "places").mapInArrow(_keys(length, size), "part long, near long, far long, common array<long>, cover array<long>")
+
+    kinds = kinds.withColumnRenamed("whole", "part")
+    groups = saved(hashed(kinds, TOGETHER)).select("part", "near", "far", F.posexplode(F.arrays_zip("common", "cover")).alias("k", "key"))
+    least = F.expr(f"(near div {TOGETHER} + k) * {TOGETHER}")
+    groups = groups.select("part", "key.*", F.greatest("near", least).alias("near"), F.least("far", least + TOGETHER - 1).alias("far"))
+    equal = groups.groupBy("cover").agg(*(F.min(c).alias(c) for c in ("common", "part", "near", "far")), F.count("*").alias("seen"))
+    equal = saved(equal)
+    unsettled = saved(equal.groupBy("common").agg(F.count("*").alias("different")).where("different > 1").select("common"))
+    places = equal.join(sent_if_small(unsettled), "common").select("part", "cover", "near", "far").join(kinds.drop("near", "far"), "part")
+    single = saved(hashed(places.drop("part").withColumnRenamed("cover", "part"), 1).select("part", "near", "common"))
+    single = single.select("part", "near", F.posexplode("common").alias("k", "key")).select("part", "key", (F.col("near") + F.col("k")).alias("near"))
+    again = saved(single.groupBy("key").agg(F.count("*").alias("seen")).where("seen > 1").select("key"))
+    found = single.join(sent_if_small(again), "key").groupBy("part").agg(F.min("near").alias("near"), F.max("near").alias("far"))
+    found = found.unionByName(equal.where("seen > 1").select(F.col("cover").alias("part"), "near", "far")).withColumnRenamed("part", "cover")
+    shared = groups.select("part", "cover").join(sent_if_small(saved(found)), "cover")
+    return shared.groupBy(F.col("part").alias("whole")).agg(F.min("near").alias("near"), F.max("far").alias("far"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
