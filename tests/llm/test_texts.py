@@ -12,7 +12,7 @@ import pytest
 from tests.conftest import data_dir
 from tillsense.llm import language_id, repeats
 from tillsense.llm.decontamination import nearest, with_benchmark_hits
-from tillsense.llm.graphs import saved
+from tillsense.llm.graphs import stored
 from tillsense.llm.html_text import main_text
 from tillsense.llm.packing import best_fit, pack, pack_texts, token_pieces
 from tillsense.llm.pseudonyms import Permutation, luhn_digit, pseudonymise, with_pseudonyms
@@ -45,9 +45,9 @@ def test_copies_of_a_common_passage_are_spread_over_tasks(spark, monkeypatch):
 
     def noted(df):
         plans.append(df._jdf.queryExecution().toString())
-        return saved(df)
+        return stored(df)
 
-    monkeypatch.setattr(repeats, "saved", noted)
+    monkeypatch.setattr(repeats, "stored", noted)
     found = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     plans.append(found._jdf.queryExecution().toString())
     assert {r.doc_id: bytes(r.kept) for r in found.collect()} == without_shared_bytes(texts)

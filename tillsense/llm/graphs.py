@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsense.config import ensure_checkpoint_dir
+from tillsense.config import ensure_checkpoint_dir, shared_dir, unique_name
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -17,6 +17,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read again.
+
+    Takes less room than ``saved`` where columns repeat values, and lets Spark
+    read single columns and choose joins by the size of the files.
+    """
+    folder = f"{shared_dir(df.sparkSession)}/{unique_name('step')}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 #: Rows of a few numbers that are sent to every executor at most.
 SMALL = 1_000_000
 

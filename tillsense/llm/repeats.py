@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsense.llm.columns import with_columns
-from tillsense.llm.graphs import saved, sent_if_small
+from tillsense.llm.graphs import sent_if_small, stored
 from tillsense.llm.shingles import chunks, mix, text_buffer
 
 #: Bytes in an anchor.
@@ -147,19 +147,19 @@ def _shared_windows(texts: DataFrame, kinds: DataFrame, length: int) -> DataFram
         return texts.join(places, "doc_id").select("text", "places").mapInArrow(_keys(length, size), "part long, near long, far long, common array<long>, cover array<long>")
 
     kinds = kinds.withColumnRenamed("whole", "part")
-    groups = saved(hashed(kinds, TOGETHER)).select("part", "near", "far", F.posexplode(F.arrays_zip("common", "cover")).alias("k", "key"))
+    groups = stored(hashed(kinds, TOGETHER)).select("part", "near", "far", F.posexplode(F.arrays_zip("common", "cover")).alias("k", "key"))
     least = F.expr(f"(near div {TOGETHER} + k) * {TOGETHER}")
     groups = groups.select("part", "key.*", F.greatest("near", least).alias("near"), F.least("far", least + TOGETHER - 1).alias("far"))
     equal = groups.groupBy("cover").agg(*(F.min(c).alias(c) for c in ("common", "part", "near", "far")), F.count("*").alias("seen"))
-    equal = saved(equal)
-    unsettled = saved(equal.groupBy("common").agg(F.count("*").alias("different")).where("different > 1").select("common"))
+    equal = stored(equal)
+    unsettled = stored(equal.groupBy("common").agg(F.count("*").alias("different")).where("different > 1").select("common"))
     places = equal.join(sent_if_small(unsettled), "common").select("part", "cover", "near", "far").join(kinds.drop("near", "far"), "part")
-    single = saved(hashed(places.drop("part").withColumnRenamed("cover", "part"), 1).select("part", "near", "common"))
+    single = stored(hashed(places.drop("part").withColumnRenamed("cover", "part"), 1).select("part", "near", "common"))
     single = single.select("part", "near", F.posexplode("common").alias("k", "key")).select("part", "key", (F.col("near") + F.col("k")).alias("near"))
-    again = saved(single.groupBy("key").agg(F.count("*").alias("seen")).where("seen > 1").select("key"))
+    again = stored(single.groupBy("key").agg(F.count("*").alias("seen")).where("seen > 1").select("key"))
     found = single.join(sent_if_small(again), "key").groupBy("part").agg(F.min("near").alias("near"), F.max("near").alias("far"))
     found = found.unionByName(equal.where("seen > 1").select(F.col("cover").alias("part"), "near", "far")).withColumnRenamed("part", "cover")
-    shared = groups.select("part", "cover").join(sent_if_small(saved(found)), "cover")
+    shared = groups.select("part", "cover").join(sent_if_small(stored(found)), "cover")
     return shared.groupBy(F.col("part").alias("whole")).agg(F.min("near").alias("near"), F.max("far").alias("far"))
 
 
@@ -173,19 +173,28 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     found = texts.mapInArrow(_batches(length), "doc_id long, first long, lead long, n long, anchor long, whole long")
     found = found.select("doc_id", "anchor", "whole", (F.col("first") + F.col("lead")).alias("at"), (F.col("lead") - F.col("n") + 1).alias("near"), F.col("lead").alias("far"))
     anchors = found.groupBy("anchor").agg(F.count("*").alias("seen"), (F.min("whole") != F.max("whole")).alias("mixed")).where("seen > 1")
-    repeated = saved(found.join(sent_if_small(saved(anchors.drop("seen"))), "anchor"))
+    repeated = stored(found.join(sent_if_small(stored(anchors.drop("seen"))), "anchor"))
 
     kinds = repeated.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "near", "far")).alias("one"))
-    kinds = saved(kinds.select("anchor", "whole", "copies", "one.*"))
+    kinds = stored(kinds.select("anchor", "whole", "copies", "one.*"))
     shared = _shared_windows(texts, kinds.drop("copies"), length).unionByName(kinds.where("copies > 1").select("whole", "near", "far"))
     # all windows of a stretch hold its anchor, so those between the nearest and the farthest shared one add no bytes
-    shared = saved(shared.groupBy("whole").agg(F.min("near").alias("near"), F.max("far").alias("far")))
+    shared = stored(shared.groupBy("whole").agg(F.min("near").alias("near"), F.max("far").alias("far")))
 
     partly = repeated.where("mixed").drop("near", "far").join(sent_if_small(shared), "whole")
     spans = partly.unionByName(repeated.where("not mixed"))
     return spans.select("doc_id", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + length).alias("end"))
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """The ranges of each text with those that touch or overlap joined into one."""
+    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
+    before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1))
+    spans = spans.withColumn("run", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return spans.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` without the passages of ``length`` bytes or more that occur elsewhere too.
 
@@ -193,18 +202,13 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     copy of a passage goes, the first included. Adds ``kept``, the bytes left
     over, ``n_bytes`` of the text and ``removed``, the byte ranges taken out.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    spans = stored(_joined(repeated_spans(docs, length)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed")))
 
     def remove(part: pa.RecordBatch) -> list[pa.Array]:
         kept, size, removed = [], [], []
         for text, found in zip(part.column("text"), part.column("removed"), strict=True):
-            data, ranges, at = (text.as_py() or "").encode(), [], 0
-            for x in sorted(found.as_py() or [], key=lambda x: x["start"]):
-                if ranges and x["start"] <= ranges[-1]["end"]:
-                    ranges[-1]["end"] = max(ranges[-1]["end"], x["end"])
-                else:
-                    ranges.append(dict(x))
-            left = []
+            data, at, left = (text.as_py() or "").encode(), 0, []
+            ranges = sorted(found.as_py() or [], key=lambda x: x["start"])
             for x in ranges:
                 left.append(data[at : x["start"]])
                 at = x["end"]
