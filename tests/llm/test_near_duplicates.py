@@ -55,6 +55,13 @@ def test_texts_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def test_repeated_rows_all_come_back(spark):
+    text = "one two three four five six"
+    rows = [(3, text), (3, text), (8, text), (5, "other words"), (5, "other words"), (6, None), (6, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85).collect()
+    assert sorted(tuple(r) for r in found) == [(3, 3, 3), (3, 3, 3), (5, 1, 5), (5, 1, 5), (6, 0, 6), (6, 0, 6), (8, 3, 3)]
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
