@@ -55,6 +55,20 @@ def test_texts_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def test_links_through_common_shingles(spark):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(2000)]
+    base, texts = rng.choices(words, k=90), []
+    for _ in range(150):
+        copy = list(base)
+        copy[rng.randrange(90)] = rng.choice(words)
+        texts.append(" ".join(copy))
+    texts += [" ".join(base[:45] + rng.choices(words, k=45)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, width=4, percent=85).collect()}
+    assert found == {i: 0 if i < 150 else i for i in range(210)}
+
+
 def test_repeated_rows_all_come_back(spark):
     text = "one two three four five six"
     rows = [(3, text), (3, text), (8, text), (5, "other words"), (5, "other words"), (6, None), (6, None)]
