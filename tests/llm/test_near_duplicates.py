@@ -30,6 +30,19 @@ def test_components_of_chains_and_repeated_edges(spark):
     assert found == {**{k: 0 for k in range(41)}, 99: 99, 100: 99}
 
 
+def test_prefixes_are_kept_once(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{k}" for k in range(999)], k=400)) for _ in range(3000)]
+    before = spark.sparkContext.getCheckpointDir()
+    monkeypatch.setattr("tillsense.llm.graphs.shared_dir", lambda _: str(tmp_path))
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    finally:
+        spark.sparkContext.setCheckpointDir(before.rpartition("/")[0])
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 0.7 * sum(map(len, texts))
+
+
 def test_texts_match_brute_force(spark):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(300)]
