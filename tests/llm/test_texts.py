@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_dir
-from tillsense.llm import language_id, repeats
+from tillsense.llm import language_id, quality, repeats
 from tillsense.llm.decontamination import nearest, with_benchmark_hits
 from tillsense.llm.graphs import stored
 from tillsense.llm.html_text import main_text
@@ -234,3 +235,14 @@ def test_pseudonyms_replace_an_older_column_of_counts(spark):
     assert out.columns == ["doc_id", "text", "replaced"]
     assert {r.doc_id: r.replaced for r in out.collect()} == {1: {"mail": 1}, 2: {}}
     assert with_pseudonyms(docs.limit(0), b"key").count() == 0
+
+
+def test_quality_threshold_counts_every_labelled_text(spark):
+    rng = random.Random(11)
+    texts = []
+    for k in range(24_000):  # made-up texts; every third one is worse
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(6, 14))]
+        texts.append((k, " ".join(w + rng.choice(["", "", "$#", "7"]) if k % 3 == 0 else w for w in words) + "x", int(k % 3 > 0)))
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int").repartition(3, "doc_id").cache()
+    model = quality.train(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert quality.with_quality(rows.select("doc_id", "text"), model).where("predicted = 0").count() == 8000
