@@ -6,6 +6,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillsense.operators import analytics, audits, kpis, ranking, sequences
@@ -83,3 +84,14 @@ def test_raw_audits_have_no_python(spark):
     bronze = jobs.bronze(spark, data_dir("sf0.001"))
     for df in (audits.raw_quality_report(bronze), audits.duplicate_order_report(bronze)):
         assert "EvalPython" not in plan(df)
+
+
+def test_jobs_that_read_silver_often_dedup_once(spark, tmp_path):
+    order = (1, "2024-03-01 10:00:00", "East", 7, 5.0, 1, 20.0, 0, None, None, None, "/a.csv")
+    columns = "OrderID long, OrderTime string, Region string, StoreID long, SalesAmount double, Quantity int, Temperature double, AnomalyFlag int, AnomalyType string, Channel string, Notes string, source_file string"
+    spark.createDataFrame([order], columns).write.parquet(f"{tmp_path}/order_feed.parquet")
+    reading = spark.createDataFrame([(1, 7, 21.0)], "reading_id long, StoreID long, Temperature double")
+    reading.withColumn("read_at", F.timestamp_seconds(F.lit(1709287000))).write.parquet(f"{tmp_path}/sensor_log.parquet")
+    for job in (jobs.order_room_readings, jobs.order_outlier_scores, jobs.device_failure_episodes):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+        assert "row_number" not in plan, job.__name__
