@@ -202,3 +202,13 @@ def test_refresh_stopped_at_any_write_ends_in_a_full_recompute(spark, folder, mo
         for name, rows in expected.items():
             assert sorted(map(str, incremental.read_gold(spark, root, name).collect())) == sorted(map(str, rows)), (step, name)
     assert step == 8
+
+
+def test_order_ids_with_gaps_share_silver_blocks(spark, folder):
+    # made-up orders whose ids lie 1,400 apart
+    columns = {"OrderTime": "string", "Region": "string", "StoreID": "long", "SalesAmount": "double", "Quantity": "int", "Temperature": "double", "AnomalyFlag": "int", "AnomalyType": "string", "Channel": "string", "Notes": "string"}
+    drops = spark.range(20_000).select((F.col("id") * 1400).alias("OrderID"), *[F.lit(None).cast(t).alias(c) for c, t in columns.items()], F.lit("a").alias("source_file"))
+    listing = spark.createDataFrame([], "path string, modification_time timestamp")
+    incremental.merge_latest(drops, listing, f"{folder}/silver", f"{folder}/rejects")
+    assert incremental.read_merged_silver(spark, f"{folder}/silver").count() == 20_000
+    assert len([p for p in os.listdir(f"{folder}/silver") if p.startswith("order_block=")]) == 1
