@@ -43,8 +43,9 @@ from tillsense.streaming.sinks import (
 )
 
 # OrderIDs per block of the merged silver table. Ids grow with order time, so
-# a micro-batch touches few blocks and the merge rewrites only those.
-ORDER_BLOCK = 1 << 20
+# a micro-batch touches few blocks and the merge rewrites only those. They leave
+# gaps (one in about 1,400 is in use), and every block is a folder of its own.
+ORDER_BLOCK = 1 << 26
 
 BRONZE_STREAM_SCHEMA = StructType(
     [StructField("message_id", LongType()), StructField("enqueued_at", TimestampType())] + MESSAGE_FIELDS.fields
