@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 from tillsense.operators import analytics, audits, kpis, ranking, sequences
 from tillsense.operators.cleaning import clean_orders
 from tillsense.plans import jobs
+from tillsense.streaming.messages import bronze_rows, decode
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +96,10 @@ def test_jobs_that_read_silver_often_dedup_once(spark, tmp_path):
     for job in (jobs.order_room_readings, jobs.order_outlier_scores, jobs.device_failure_episodes):
         plan = job(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
         assert "row_number" not in plan, job.__name__
+
+
+def test_a_filter_on_well_formed_parses_each_body_once(spark):
+    messages = spark.createDataFrame([(1, None, "{}")], "message_id long, enqueued_at timestamp, body string")
+    plan = bronze_rows(decode(messages))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson") == 1

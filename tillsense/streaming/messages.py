@@ -25,13 +25,16 @@ FIELD_NAMES = [f.name for f in MESSAGE_FIELDS.fields]
 KINDS = {"bigint": ("BIGINT",), "int": ("BIGINT",), "double": ("BIGINT", "DOUBLE", "DECIMAL"), "string": ("STRING",)}
 
 
-def _is_one_object(body: Column) -> Column:
-    """True for text that is exactly one JSON object with fields of the declared kinds.
+def _in_array(body: Column) -> Column:
+    """The text read as the only element of a JSON array, null for broken JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
-    The text is read as the only element of an array, so anything after the
-    object shows as a second element or as broken JSON.
+
+def _is_one_object(whole: Column) -> Column:
+    """True for an array from ``_in_array`` that is exactly one object with fields of the declared kinds.
+
+    Anything after the object shows as a second element or as broken JSON.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
     def kind(path: str) -> Column:
         found = F.schema_of_variant(F.variant_get(whole, path, "variant"))
@@ -75,15 +78,19 @@ def decode(messages: DataFrame) -> DataFrame:
     have the declared kinds (integers, numbers, strings); absent or null
     fields give null and unknown fields are ignored. Anything else -- cut-off
     JSON, empty text, ``ping``, a number given as text -- is not.
+
+    The parsed body goes through ``explode`` (of one element), as Spark would
+    otherwise parse it again for every test of a filter on ``well_formed``.
     """
     parsed = F.from_json(
         F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     )
-    decoded = messages.withColumn("_m", parsed)
-    ok = _is_one_object(F.col("body")) & F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull()
+    once = F.explode(F.array(F.struct(parsed.alias("fields"), _in_array(F.col("body")).alias("whole"))))
+    decoded = messages.select("*", once.alias("_m"))
+    ok = _is_one_object(F.col("_m.whole")) & F.col("_m.fields").isNotNull() & F.col(f"_m.fields.{CORRUPT}").isNull()
     return decoded.select(
         *[c for c in messages.columns],
-        *[F.col(f"_m.{n}").alias(n) for n in FIELD_NAMES],
+        *[F.col(f"_m.fields.{n}").alias(n) for n in FIELD_NAMES],
         F.coalesce(ok, F.lit(False)).alias("well_formed"),
     )
 
