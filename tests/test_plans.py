@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillsense.config import SPLIT_BYTES
 from tillsense.operators import analytics, audits, kpis, ranking, sequences
 from tillsense.operators.cleaning import clean_orders
 from tillsense.plans import jobs
@@ -103,3 +104,15 @@ def test_a_filter_on_well_formed_parses_each_body_once(spark):
     plan = bronze_rows(decode(messages))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
     assert plan.count("parseJson") == 1
+
+
+def test_orders_are_read_in_small_splits(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for asked, used in (("134217728b", str(SPLIT_BYTES)), ("1g", str(SPLIT_BYTES)), ("512k", "512k")):
+            spark.conf.set(key, asked)
+            jobs.bronze(spark, data_dir("sf0.001"))
+            assert spark.conf.get(key) == used
+    finally:
+        spark.conf.set(key, before)
