@@ -11,6 +11,7 @@ import pytest
 import time
 
 from tillsense.streaming import jobs as streaming
+from tillsense.streaming.messages import decode
 from tillsense.streaming.readings import start_order_room_readings, streamed_order_readings
 
 SCHEMA = "message_id long, lane int, seq_no long, enqueued_at timestamp, body string"
@@ -181,3 +182,14 @@ def test_readings_and_orders_may_come_in_any_order(spark, readings_first):
     run(1)
     run_again = {r.OrderID: r.reading_id for r in streamed_order_readings(spark, root + "/out").collect()}
     assert run_again == {1: 1, 2: 2, 3: None}
+
+
+def test_messages_are_told_by_their_declared_fields_only(spark):
+    # Made-up bodies: one object each, then what isn't one.
+    good = ['{"OrderID":1}', ' {}', '{"SalesAmount":1.25,"other":{"OrderID":"a"}}', '{"Quantity":null}']
+    bad = ['[{"OrderID":1}]', '{"OrderID":1},{}', '{"OrderID":1.5}', '{"SalesAmount":true}', '{"Region":["a"]}', '"{}"', "null"]
+    rows = [(k, 0, k, None, body) for k, body in enumerate(good + bad)]
+    decoded = decode(spark.createDataFrame(rows, SCHEMA))
+    assert [r.well_formed for r in decoded.orderBy("message_id").collect()] == [True] * len(good) + [False] * len(bad)
+    # the schema of the whole object, which takes as long as parsing it, isn't built
+    assert "$[0]," not in decoded._jdf.queryExecution().optimizedPlan().toString()

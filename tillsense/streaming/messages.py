@@ -30,19 +30,17 @@ def _in_array(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
 
-def _is_one_object(whole: Column) -> Column:
-    """True for an array from ``_in_array`` that is exactly one object with fields of the declared kinds.
+def _is_one_object(body: Column, whole: Column) -> Column:
+    """True for a body that is exactly one object with fields of the declared kinds; ``whole`` is it from ``_in_array``.
 
-    Anything after the object shows as a second element or as broken JSON.
+    Anything after the object shows as a second element or as broken JSON. Only
+    the declared fields are looked into, as every message goes through this test.
     """
-
-    def kind(path: str) -> Column:
-        found = F.schema_of_variant(F.variant_get(whole, path, "variant"))
-        return F.coalesce(F.regexp_extract(found, r"^([A-Z]+)", 1), F.lit("VOID"))
-
-    ok = whole.isNotNull() & (kind("$[0]") == "OBJECT") & F.variant_get(whole, "$[1]", "variant").isNull()
+    ok = whole.isNotNull() & body.rlike(r"^[ \t\r\n]*\{") & F.variant_get(whole, "$[1]", "variant").isNull()
     for field in MESSAGE_FIELDS.fields:
-        ok &= kind(f"$[0].{field.name}").isin("VOID", *KINDS[field.dataType.simpleString()])
+        found = F.schema_of_variant(F.variant_get(whole, f"$[0].{field.name}", "variant"))
+        # cut to the longest name of a kind, as decimals carry their digits; null where the field is absent
+        ok &= F.coalesce(F.substring(found, 1, 7).isin("VOID", *KINDS[field.dataType.simpleString()]), F.lit(True))
     return ok
 
 
@@ -87,7 +85,7 @@ def decode(messages: DataFrame) -> DataFrame:
     )
     once = F.explode(F.array(F.struct(parsed.alias("fields"), _in_array(F.col("body")).alias("whole"))))
     decoded = messages.select("*", once.alias("_m"))
-    ok = _is_one_object(F.col("_m.whole")) & F.col("_m.fields").isNotNull() & F.col(f"_m.fields.{CORRUPT}").isNull()
+    ok = _is_one_object(F.col("body"), F.col("_m.whole")) & F.col("_m.fields").isNotNull() & F.col(f"_m.fields.{CORRUPT}").isNull()
     return decoded.select(
         *[c for c in messages.columns],
         *[F.col(f"_m.fields.{n}").alias(n) for n in FIELD_NAMES],
